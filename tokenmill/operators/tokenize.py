@@ -8,6 +8,7 @@ byte join run in Python, batch by batch over Arrow, with no shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import pandas as pd
@@ -46,6 +47,7 @@ class VocabHandle:
         self.size = max(id_bytes) + 1 if id_bytes else 0
         self.ranks_bc = spark.sparkContext.broadcast(ranks)
         self.bytes_bc = spark.sparkContext.broadcast(id_bytes)
+        self.key = uuid.uuid4().hex
 
     def special(self, name: str) -> int:
         return self.specials[name]
@@ -54,10 +56,11 @@ class VocabHandle:
 _ENCODERS: dict[int, PieceEncoder] = {}
 
 
-def _encoder(handle_bc) -> PieceEncoder:
-    enc = _ENCODERS.get(handle_bc.id)
+def _encoder(key: str, ranks_bc) -> PieceEncoder:
+    """One memoising encoder per vocabulary per Python worker."""
+    enc = _ENCODERS.get(key)
     if enc is None:
-        enc = _ENCODERS[handle_bc.id] = PieceEncoder(handle_bc.value)
+        enc = _ENCODERS[key] = PieceEncoder(ranks_bc.value)
     return enc
 
 
@@ -67,14 +70,14 @@ def encode_texts(df: DataFrame, vocab: VocabHandle, text_col: str = "text",
     ``n_tokens`` (= size of ids).  ``bos`` is prepended when given."""
     keep = list(keep)
     staged = df.select(*keep, pretokens(text_col).alias("_pieces"))
-    ranks_bc = vocab.ranks_bc
+    ranks_bc, key = vocab.ranks_bc, vocab.key
     out_schema = T.StructType([f for f in staged.schema.fields if f.name in keep] + [
         T.StructField("ids", T.ArrayType(T.IntegerType())),
         T.StructField("n_tokens", T.IntegerType())])
     head = [] if bos is None else [bos]
 
     def run(batches):
-        enc = _encoder(ranks_bc)
+        enc = _encoder(key, ranks_bc)
         for pdf in batches:
             ids = [head + enc.encode(p) if p is not None else None for p in pdf["_pieces"]]
             res = pdf[keep].copy()
