@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", app_name: str = "tokenmill",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # Python workers must import this package (pandas functions refer to it).
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [here] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    conf["spark.executorEnv.PYTHONPATH"] = os.pathsep.join(paths)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
