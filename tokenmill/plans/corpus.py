@@ -311,3 +311,86 @@ def tokenizer_char_budget(spark: SparkSession, base_dir: str, doc_cap: int = 10_
                           max_chars: int = 5_000_000) -> DataFrame:
     docs = budgeted_texts(read_table(spark, base_dir, "web_docs"), doc_cap, max_chars)
     return docs.select("doc_id", "capped_chars", F.col("running_total").cast("long"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the tables
+# registered as views under their names; the tests compare them with the
+# Spark jobs.  WS is the Unicode White_Space class (RE2 spelling).
+
+WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_DOCS = "(SELECT DISTINCT ON (doc_id) * FROM web_docs)"
+
+CORPUS_INGEST_SQL = f"""
+SELECT doc_id, shard, row_idx, host, url, lower(lang) AS lang, fetched_at, text,
+       length(text)::INTEGER AS n_chars
+FROM {_DOCS} d
+WHERE text IS NOT NULL AND NOT regexp_full_match(text, '{WS}*')
+"""
+
+SHARD_MANIFEST_SQL = f"""
+WITH s AS (SELECT shard, count(*) AS n_docs, coalesce(sum(length(text)), 0)::BIGINT AS n_chars
+           FROM {_DOCS} d GROUP BY shard),
+     n AS (SELECT *, (row_number() OVER (ORDER BY shard) - 1)::INTEGER AS shard_idx FROM s)
+SELECT shard, shard_idx, CASE WHEN shard_idx = max(shard_idx) OVER () THEN 'val' ELSE 'train' END AS split,
+       n_docs, n_chars
+FROM n
+"""
+
+RANK_ASSIGNMENT_SQL = f"""
+WITH m AS ({SHARD_MANIFEST_SQL})
+SELECT d.doc_id, m.shard_idx, m.split, (d.row_idx // 1024)::INTEGER AS rg_idx,
+       ((d.row_idx // 1024) % 8)::INTEGER AS rank
+FROM {_DOCS} d JOIN m USING (shard)
+"""
+
+RESUME_POSITION_SQL = f"""
+WITH m AS ({SHARD_MANIFEST_SQL}),
+     r AS (SELECT d.doc_id, m.shard_idx, m.split, (d.row_idx // 1024)::INTEGER AS rg_idx
+           FROM {_DOCS} d JOIN m USING (shard))
+SELECT doc_id, shard_idx, rg_idx FROM r
+WHERE split = 'train' AND rg_idx % 2 = 1
+  AND (shard_idx > 1 OR (shard_idx = 1 AND rg_idx >= (0 // 2 + 1) * 2 + 1))
+"""
+
+EPOCH_EXPAND_SQL = f"""
+WITH m AS ({SHARD_MANIFEST_SQL}),
+     r AS (SELECT d.doc_id, d.row_idx, m.shard_idx, (d.row_idx // 1024)::INTEGER AS rg_idx
+           FROM {_DOCS} d JOIN m USING (shard)
+           WHERE m.split = 'train' AND d.text IS NOT NULL AND NOT regexp_full_match(d.text, '{WS}*')),
+     p AS (SELECT *, (row_number() OVER (PARTITION BY shard_idx, rg_idx ORDER BY row_idx, doc_id) - 1)::INTEGER
+                     AS pos_in_group FROM r)
+SELECT doc_id, e.epoch::INTEGER AS epoch, shard_idx, rg_idx, pos_in_group,
+       (pos_in_group // 128)::INTEGER AS sub_batch
+FROM p, (SELECT unnest(range(1, 3)) AS epoch) e
+"""
+
+LANG_SHARDS_SQL = f"""
+WITH c AS ({CORPUS_INGEST_SQL}),
+     r AS (SELECT lang, doc_id, row_number() OVER (PARTITION BY lang ORDER BY doc_id) AS n
+           FROM c WHERE lang IS NOT NULL)
+SELECT lang, ((n - 1) // 500)::INTEGER AS shard_no, doc_id, ((n - 1) % 500)::INTEGER AS pos
+FROM r WHERE n <= 2500
+"""
+
+MIX_SHARE_SQL = f"""
+WITH c AS ({CORPUS_INGEST_SQL}),
+     l AS ({LANG_SHARDS_SQL}),
+     g AS (SELECT l.lang, count(DISTINCT l.shard_no)::INTEGER AS n_shards, count(*) AS n_docs,
+                  sum(c.n_chars)::BIGINT AS n_chars
+           FROM l JOIN c USING (doc_id) GROUP BY l.lang)
+SELECT *, n_chars / sum(n_chars) OVER () AS char_share FROM g
+"""
+
+TOKENIZER_CHAR_BUDGET_SQL = f"""
+WITH c AS ({CORPUS_INGEST_SQL}),
+     m AS ({SHARD_MANIFEST_SQL}),
+     t AS (SELECT c.doc_id, m.shard_idx, c.row_idx, least(c.n_chars, 10000)::INTEGER AS capped_chars
+           FROM c JOIN m USING (shard) WHERE m.split = 'train'),
+     r AS (SELECT *, sum(capped_chars) OVER (ORDER BY shard_idx, row_idx, doc_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+           FROM t)
+SELECT doc_id, capped_chars, running_total::BIGINT AS running_total FROM r
+WHERE running_total - capped_chars <= 5000000
+"""

@@ -347,3 +347,84 @@ def parse_report(spark: SparkSession, path: str) -> DataFrame:
 
 def core_csv_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_lines(core_eval(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the tables
+# registered as views under their names; the tests compare them.
+
+MC_INTEGRITY_SQL = """
+WITH j AS (SELECT i.*, t.task_type FROM eval_items i LEFT JOIN eval_tasks t ON t.label = i.task),
+     r AS (SELECT item_id, task, CASE
+        WHEN task_type IS NULL THEN 'unknown_task'
+        WHEN task_type = 'multiple_choice' THEN CASE
+            WHEN choices IS NULL OR len(choices) = 0 THEN 'no_choices'
+            WHEN gold IS NULL OR gold < 0 OR gold >= len(choices) THEN 'bad_gold'
+            WHEN query IS NULL THEN 'no_query' END
+        WHEN task_type = 'schema' THEN CASE
+            WHEN context_options IS NULL OR len(context_options) < 2 THEN 'no_choices'
+            WHEN gold IS NULL OR gold < 0 OR gold >= len(context_options) THEN 'bad_gold'
+            WHEN continuation IS NULL THEN 'no_continuation' END
+        WHEN task_type = 'language_modeling' THEN CASE
+            WHEN context IS NULL OR continuation IS NULL THEN 'no_continuation' END
+        ELSE 'unknown_task' END AS reason FROM j)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+CAPPED_SUBSAMPLE_SQL = """
+SELECT task, item_id, rank::INTEGER AS rank FROM (
+  SELECT task, item_id,
+         row_number() OVER (PARTITION BY task ORDER BY md5('1337|' || item_id::VARCHAR), item_id) - 1 AS rank
+  FROM eval_items) WHERE rank < 100
+"""
+
+TASK_SLICE_SQL = """
+SELECT item_id, ((line_no - 1 - 10) // 3)::INTEGER AS new_idx FROM eval_items
+WHERE task = 'story_ending' AND line_no - 1 >= 10 AND line_no - 1 < 400 AND (line_no - 1 - 10) % 3 = 0
+"""
+
+FEWSHOT_SAMPLE_SQL = """
+WITH it AS (SELECT i.item_id, i.task, t.num_fewshot FROM eval_items i JOIN eval_tasks t ON t.label = i.task),
+     r AS (SELECT *, row_number() OVER (PARTITION BY task ORDER BY md5('1234|' || item_id::VARCHAR), item_id) - 1 AS rk,
+                  count(*) OVER (PARTITION BY task) AS n FROM it),
+     k AS (SELECT *, least(num_fewshot, n - 1) AS k FROM r),
+     s AS (SELECT item_id, task, rk, n, unnest(range(1, k + 1)) AS j FROM k WHERE k > 0)
+SELECT s.item_id, (s.j - 1)::INTEGER AS shot_no, r.item_id AS shot_item_id
+FROM s JOIN r ON r.task = s.task AND r.rk = (s.rk + s.j) % s.n
+"""
+
+CHOICE_PREDICTIONS_SQL = """
+WITH cl AS (SELECT DISTINCT * FROM choice_losses),
+     nx AS (SELECT *, lead(pos) OVER w AS npos, lead(target_id) OVER w AS ntgt FROM cl
+            WINDOW w AS (PARTITION BY model, item_id, choice ORDER BY pos)),
+     sp AS (SELECT model, item_id, choice, any_value(task) AS ltask, avg(nats) AS mean_loss,
+                   bool_and(coalesce(npos = pos + 1 AND ntgt = pred_id, false)) AS exact
+            FROM nx WHERE pos >= span_start - 1 AND pos <= span_end - 2 GROUP BY model, item_id, choice),
+     rk AS (SELECT *, row_number() OVER (PARTITION BY model, item_id ORDER BY mean_loss, choice) AS rn FROM sp),
+     pi AS (SELECT b.model, b.item_id, b.ltask, b.choice AS best_choice, b.mean_loss AS best_loss,
+                   z.mean_loss AS zero_loss, z.exact AS zero_exact
+            FROM rk b LEFT JOIN sp z ON z.model = b.model AND z.item_id = b.item_id AND z.choice = 0
+            WHERE b.rn = 1),
+     j AS (SELECT pi.*, coalesce(i.task, pi.ltask) AS task, i.gold,
+                  coalesce(len(i.choices), 0) AS n_choices, coalesce(len(i.context_options), 0) AS n_contexts
+           FROM pi LEFT JOIN eval_items i USING (item_id))
+SELECT j.model, j.item_id, j.task,
+       (CASE WHEN t.task_type = 'language_modeling' THEN 0 ELSE best_choice END)::INTEGER AS predicted,
+       CASE WHEN t.task_type = 'language_modeling' THEN zero_loss ELSE best_loss END AS mean_loss,
+       CASE WHEN t.task_type = 'language_modeling' THEN coalesce(zero_exact, false)
+            ELSE coalesce(gold IS NOT NULL AND gold >= 0
+                          AND gold < CASE WHEN t.task_type = 'schema' THEN n_contexts ELSE n_choices END
+                          AND best_choice = gold, false) END AS correct
+FROM j LEFT JOIN eval_tasks t ON t.label = j.task
+"""
+
+CORE_EVAL_SQL = f"""
+WITH p AS ({CHOICE_PREDICTIONS_SQL}),
+     pt AS (SELECT p.model, p.task, count(*) AS n_items, avg(p.correct::DOUBLE) AS accuracy,
+                   any_value(t.random_baseline) / 100.0 AS b
+            FROM p LEFT JOIN eval_tasks t ON t.label = p.task GROUP BY p.model, p.task),
+     c AS (SELECT model, task, n_items, accuracy, (accuracy - b) / (1 - b) AS centered FROM pt)
+SELECT * FROM c
+UNION ALL
+SELECT model, 'CORE', sum(n_items)::BIGINT, NULL::DOUBLE, avg(centered) FROM c GROUP BY model
+"""

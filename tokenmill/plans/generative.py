@@ -305,3 +305,60 @@ def letter_count_exercises(words: DataFrame, seed: int = 42) -> DataFrame:
 def spelling_bee(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     corpus, _ = ingest_corpus(read_table(spark, base_dir, "web_docs"))
     return letter_count_exercises(corpus_words(corpus), seed)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return; the tests compare them.
+
+_EXTRACT = "replace(nullif(regexp_extract({c}, '#### (\\-?[0-9\\.\\,]+)', 1), ''), ',', '')"
+
+EXTRACT_ANSWER_SQL = f"""
+SELECT model, step, item_id, sample_idx, {_EXTRACT.format(c='completion')} AS answer FROM gen_samples
+"""
+
+GRADE_ANSWERS_SQL = f"""
+WITH g AS (SELECT s.model, s.step, s.item_id, s.sample_idx, i.task,
+                  {_EXTRACT.format(c='s.completion')} AS pred, {_EXTRACT.format(c='i.answer')} AS ref,
+                  length(s.completion) AS n_chars
+           FROM gen_samples s JOIN gen_items i USING (item_id) WHERE i.task <> 'code_fn')
+SELECT model, step, item_id, sample_idx, task, pred, ref, pred IS NOT DISTINCT FROM ref AS correct,
+       CASE WHEN pred IS NOT DISTINCT FROM ref THEN 1.0 ELSE 0.0 END AS reward
+FROM g
+"""
+
+ANY_PASS_ACCURACY_SQL = f"""
+WITH g AS ({GRADE_ANSWERS_SQL}),
+     i AS (SELECT model, step, task, item_id, bool_or(correct) AS passed FROM g GROUP BY ALL)
+SELECT model, step, task, count(*) AS n_items, count(*) FILTER (WHERE passed) AS n_passed,
+       count(*) FILTER (WHERE passed) / count(*) AS accuracy
+FROM i GROUP BY model, step, task
+"""
+
+PASS_AT_K_SQL = f"""
+WITH g AS ({GRADE_ANSWERS_SQL}),
+     i AS (SELECT model, step, item_id, count(*) AS s, min(sample_idx) FILTER (WHERE correct) AS f
+           FROM g GROUP BY ALL),
+     k AS (SELECT model, step, f, unnest(range(1, least(s, 16) + 1)) AS k FROM i)
+SELECT model, step, k::INTEGER AS k, count(*) AS n_items, count(*) FILTER (WHERE f < k) / count(*) AS pass_rate
+FROM k GROUP BY model, step, k
+"""
+
+ROLLOUT_STATS_SQL = """
+WITH s AS (SELECT s.model, s.step, s.item_id, length(s.completion) AS c,
+                  CASE WHEN replace(nullif(regexp_extract(s.completion, '#### (\\-?[0-9\\.\\,]+)', 1), ''), ',', '')
+                            IS NOT DISTINCT FROM
+                            replace(nullif(regexp_extract(i.answer, '#### (\\-?[0-9\\.\\,]+)', 1), ''), ',', '')
+                       THEN 1.0 ELSE 0.0 END AS reward
+           FROM gen_samples s JOIN gen_items i USING (item_id) WHERE i.task <> 'code_fn'),
+     i AS (SELECT model, step, item_id, avg(reward) AS r, count(*) AS n, sum(c) AS c FROM s GROUP BY ALL)
+SELECT model, step, count(*) AS n_items, sum(n)::BIGINT AS n_samples, avg(r) AS mean_reward,
+       sum(c) / sum(n) AS mean_chars
+FROM i GROUP BY model, step
+"""
+
+GROUP_ADVANTAGE_SQL = f"""
+WITH g AS ({GRADE_ANSWERS_SQL})
+SELECT model, step, item_id, sample_idx, reward,
+       reward - avg(reward) OVER (PARTITION BY model, step, item_id) AS advantage
+FROM g
+"""

@@ -172,3 +172,38 @@ def summarize_ratios(iso: DataFrame, laws: DataFrame) -> DataFrame:
 def ratio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     iso = isoflop_fit(spark, base_dir)
     return summarize_ratios(iso, fit_power_laws(iso))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return; the tests compare them.
+
+_VALID = "(SELECT DISTINCT ON (label, flops_budget, depth) * FROM sweep_runs WHERE val_bpb > 0)"
+
+SWEEP_INGEST_SQL = f"""
+SELECT label, flops_budget, depth, (params_lm_head + params_transformer)::BIGINT AS n_params,
+       tokens_trained AS tokens, tokens_trained / (params_lm_head + params_transformer) AS ratio,
+       val_bpb, core_score
+FROM {_VALID} r
+"""
+
+EFFECTIVE_PARAMS_SQL = f"""
+SELECT label, flops_budget, depth, params_total::BIGINT AS p_total,
+       (params_total - params_wte - params_value_embeds)::BIGINT AS p_no_embed,
+       (params_transformer + params_lm_head)::BIGINT AS p_matrices,
+       tokens_trained / params_total AS ratio_total,
+       tokens_trained / (params_total - params_wte - params_value_embeds) AS ratio_no_embed,
+       tokens_trained / (params_transformer + params_lm_head) AS ratio_matrices
+FROM {_VALID} r
+"""
+
+BEST_PER_GROUP_SQL = f"""
+SELECT label, flops_budget, depth, val_bpb, ratio FROM (
+  SELECT *, row_number() OVER (PARTITION BY label, flops_budget ORDER BY val_bpb, depth) AS rn
+  FROM ({SWEEP_INGEST_SQL})) WHERE rn = 1
+"""
+
+REPEAT_SPREAD_SQL = f"""
+SELECT flops_budget, depth, count(*) AS n_runs, avg(val_bpb) AS mean_bpb,
+       max(val_bpb) - min(val_bpb) AS spread_bpb
+FROM ({SWEEP_INGEST_SQL}) GROUP BY flops_budget, depth
+"""
