@@ -266,7 +266,7 @@ def letter_count_exercises(words: DataFrame, seed: int = 42) -> DataFrame:
     letter = F.when(u(0) < 0.9, F.substring("word", (F.floor(u(1) * n) + 1).cast("int"), 1)) \
         .otherwise(F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), (F.floor(u(1) * 26) + 1).cast("int"), 1))
     df = words.withColumn("letter", letter)
-    df = df.withColumn("count", (n - F.length(F.regexp_replace("word", F.col("letter"), ""))).cast("int"))
+    df = df.withColumn("letter_count", (n - F.length(F.regexp_replace("word", F.col("letter"), ""))).cast("int"))
     templates = F.array(*[F.lit(t) for t in COUNT_TEMPLATES])
     tpl = F.element_at(templates, (F.floor(u(2) * len(COUNT_TEMPLATES)) + 1).cast("int"))
     tpl = F.when(u(3) < 0.3, F.lower(tpl)).otherwise(tpl)
@@ -286,7 +286,7 @@ def letter_count_exercises(words: DataFrame, seed: int = 42) -> DataFrame:
                         "Let me try a manual approach first.\n\nFirst spell the word out:\n", "letter", "word"),
         F.col("word"), F.lit(":"), F.array_join(F.split("word", ""), ","),
         F.format_string("\n\nThen count the occurrences of '%s':\n", "letter"), steps,
-        F.format_string("\n\nThis gives us %d.", "count"))
+        F.format_string("\n\nThis gives us %d.", "letter_count"))
 
     def part(t, text):
         return F.struct(F.lit(t).alias("type"), text.alias("text"))
@@ -294,12 +294,12 @@ def letter_count_exercises(words: DataFrame, seed: int = 42) -> DataFrame:
     parts = F.array(part("text", manual),
                     part("text", F.lit("\n\nLet me double check this using Python:\n\n")),
                     part("python", F.format_string("'%s'.count('%s')", "word", "letter")),
-                    part("python_output", F.col("count").cast("string")),
+                    part("python_output", F.col("letter_count").cast("string")),
                     part("text", F.format_string("\n\nPython gives us %d.\n\nMy final answer is:\n\n#### %d",
-                                                 "count", "count")))
+                                                 "letter_count", "letter_count")))
     messages = F.array(F.struct(F.lit("user").alias("role"), F.array(part("text", q)).alias("parts")),
                        F.struct(F.lit("assistant").alias("role"), parts.alias("parts")))
-    return df.select("word", "letter", "count", messages.cast(MESSAGES).alias("messages"))
+    return df.select("word", "letter", "letter_count", messages.cast(MESSAGES).alias("messages"))
 
 
 def spelling_bee(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:

@@ -6,6 +6,8 @@ lets the scan prune columns and push filters down.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -62,8 +64,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one table as a file stream: each new file is a micro-batch."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(base_dir))
+    """Read one table as a file stream: new files become micro-batches.
+
+    The table is ``<base_dir>/<name>.parquet``: a single file, or a folder
+    that files keep arriving in."""
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    path = table_path(base_dir, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
