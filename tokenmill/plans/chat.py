@@ -61,39 +61,41 @@ _CONTENT_T = "schema_of_variant(variant_get(m, '$.content'))"
 _CONTENT_S = "try_variant_get(m, '$.content', 'string')"
 _PARTS = "try_variant_get(m, '$.content', 'array<variant>')"
 
-
-def _content_ok(role_expr: str) -> str:
-    parts_ok = (f"({role_expr}) = 'assistant' and {_PARTS} is not null and forall({_PARTS}, p -> "
-                "schema_of_variant(variant_get(p, '$.type')) = 'STRING' and "
-                "try_variant_get(p, '$.type', 'string') in ('text', 'python', 'python_output') and "
-                "schema_of_variant(variant_get(p, '$.text')) = 'STRING')")
-    str_ok = f"(coalesce({_CONTENT_T} = 'STRING', false) and not ({_CONTENT_S} rlike '(?U)^\\\\s*$'))"
-    return f"({str_ok} or coalesce({parts_ok}, false))"
+# Every message's fields, extracted from the variant once.
+_FIELDS = (
+    "transform(_m, m -> named_struct("
+    f"'role', {_ROLE}, 'ctype', {_CONTENT_T}, 'text', {_CONTENT_S}, "
+    f"'parts', transform({_PARTS}, p -> named_struct("
+    "'ttype', schema_of_variant(variant_get(p, '$.type')), 'type', try_variant_get(p, '$.type', 'string'), "
+    "'xtype', schema_of_variant(variant_get(p, '$.text')), 'text', try_variant_get(p, '$.text', 'string')))))"
+)
+_CONTENT_OK = (
+    "forall(_f, m -> (coalesce(m.ctype = 'STRING', false) and not (m.text rlike '(?U)^\\\\s*$')) "
+    "or coalesce(m.role = 'assistant' and m.parts is not null and forall(m.parts, p -> "
+    "p.ttype = 'STRING' and p.type in ('text', 'python', 'python_output') and p.xtype = 'STRING'), false))"
+)
 
 
 def classify_lines(chat_lines: DataFrame) -> DataFrame:
     """Every line with ``outcome`` ('ok', 'blank' or a reason code) and,
     for good lines, the canonical ``messages``."""
-    p = parse_lines(chat_lines)
-    has_sys = F.expr(f"coalesce(try_variant_get(_m[0], '$.role', 'string') = 'system', false)")
-    p = p.withColumn("_body", F.when(has_sys, F.expr("slice(_m, 2, greatest(size(_m) - 1, 0))"))
-                     .otherwise(F.col("_m")))
-    roles_ok = F.expr(
-        f"forall(sequence(0, size(_body) - 1), i -> coalesce(transform(array(_body[i]), m -> {_ROLE})[0]"
-        " = if(i % 2 = 0, 'user', 'assistant'), false))")
-    content_ok = F.expr(f"forall(_m, m -> {_content_ok(_ROLE)})")
+    p = parse_lines(chat_lines).withColumn("_f", F.expr(_FIELDS))
+    has_sys = F.coalesce(F.expr("_f[0].role = 'system'"), F.lit(False))
+    p = p.withColumn("_body", F.when(has_sys, F.expr("slice(_f, 2, greatest(size(_f) - 1, 0))"))
+                     .otherwise(F.col("_f")))
+    roles_ok = F.expr("forall(zip_with(_body, sequence(0, size(_body) - 1), (m, i) -> "
+                      "coalesce(m.role = if(i % 2 = 0, 'user', 'assistant'), false)), x -> x)")
     outcome = (F.when(F.col("_line") == "", "blank")
                .when(F.col("_v").isNull(), "bad_json")
                .when(F.col("_m").isNull(), "bad_shape")
                .when(F.size("_body") < 2, "too_short")
                .when(~roles_ok, "bad_role")
-               .when(~content_ok, "bad_content")
+               .when(~F.expr(_CONTENT_OK), "bad_content")
                .otherwise("ok"))
     canonical = F.expr(
-        f"transform(_m, m -> named_struct('role', {_ROLE}, 'parts', "
-        f"if({_CONTENT_T} = 'STRING', array(named_struct('type', 'text', 'text', {_CONTENT_S})), "
-        f"transform({_PARTS}, p -> named_struct('type', try_variant_get(p, '$.type', 'string'), "
-        "'text', try_variant_get(p, '$.text', 'string'))))))")
+        "transform(_f, m -> named_struct('role', m.role, 'parts', "
+        "if(m.ctype = 'STRING', array(named_struct('type', 'text', 'text', m.text)), "
+        "transform(m.parts, p -> named_struct('type', p.type, 'text', p.text)))))")
     p = p.withColumn("outcome", outcome)
     return p.withColumn("messages", F.when(F.col("outcome") == "ok", canonical).cast(MESSAGES))
 
