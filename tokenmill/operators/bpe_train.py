@@ -8,13 +8,17 @@ later rank) and emits its partial pair counts; Spark sums them.  Nothing
 but the top candidate pairs reaches the driver, and the plan of each round
 is the same short plan, so no lineage builds up.
 
-Several merges are taken per round, exactly as one-at-a-time BPE would:
-pairs are ranked by (count desc, left id asc, right id asc) and the longest
-prefix whose pairs share no symbol with an earlier pair of the prefix is
-merged, stopping right after a pair (a, a).  A pair created by a merge never
-outranks a later prefix member: its count is bounded by that of a pair
-touching a merged symbol, which ranks below that member (or the prefix would
-have stopped there), and ties favour the older, smaller ids.
+Several merges are taken per round, exactly as one-at-a-time BPE would.
+Pairs are ranked by (count desc, left id asc, right id asc) and the longest
+prefix of that ranking is merged in which no pair starts with the right
+symbol of an earlier pair or ends with the left symbol of an earlier pair,
+stopping right after a pair (a, a).  Why this is exact: merging (a, b) only
+lowers counts of pairs (b, y) and (x, a), which the rule keeps out of the
+prefix, so prefix members keep their counts; a pair created by a merge,
+(x, ab) or (ab, y), counts at most as often as (x, a) or (b, y), which are
+not in the prefix and so rank below every member, and on a tie the new,
+larger id ranks it lower still.  A pair (a, a) is the exception ((aa, aa)
+is bounded only by (a, a) itself), hence the stop.
 """
 
 from __future__ import annotations
@@ -53,12 +57,13 @@ def byte_pairs(words: DataFrame, symbols: str = "symbols", weight: str = "n") ->
 
 def choose_merges(ranked: list, budget: int) -> list:
     """The exact merge prefix of one round from pairs ranked best first."""
-    chosen, used = [], set()
+    chosen, lefts, rights = [], set(), set()
     for left, right, _n in ranked:
-        if len(chosen) >= budget or left in used or right in used:
+        if len(chosen) >= budget or left in rights or right in lefts:
             break
         chosen.append((left, right))
-        used.update((left, right))
+        lefts.add(left)
+        rights.add(right)
         if left == right:
             break
     return chosen
