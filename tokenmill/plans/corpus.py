@@ -313,6 +313,35 @@ def tokenizer_char_budget(spark: SparkSession, base_dir: str, doc_cap: int = 10_
     return docs.select("doc_id", "capped_chars", F.col("running_total").cast("long"))
 
 
+def stride_row_groups(web_docs: DataFrame, start: int = 0, step: int = 2, split: str = "train",
+                      group_size: int = 1024) -> DataFrame:
+    """Documents of one split in the row groups start, start + step, ... of
+    every shard: how a reader takes every step-th row group."""
+    docs = with_scan_position(web_docs, 1, group_size).where(F.col("split") == split)
+    keep = (F.col("rg_idx") >= start) & (F.pmod(F.col("rg_idx") - start, F.lit(step)) == 0)
+    return docs.where(keep).select("doc_id", "shard_idx", "rg_idx", "row_idx")
+
+
+def row_group_stride(spark: SparkSession, base_dir: str, start: int = 0, step: int = 2) -> DataFrame:
+    return stride_row_groups(read_table(spark, base_dir, "web_docs"), start, step)
+
+
+def corpus_size(corpus: DataFrame) -> DataFrame:
+    """Per language: shards, documents, lines, characters and an estimate
+    of tokens at four characters per token.  A document has one line per
+    newline-separated piece, a final newline opening no new line."""
+    lines = F.size(F.split("text", "\n")) - F.when(F.col("text").endswith("\n"), 1).otherwise(0)
+    return corpus.groupBy("lang").agg(
+        F.countDistinct("shard").cast("int").alias("n_shards"), F.count(F.lit(1)).alias("n_docs"),
+        F.sum(lines).cast("long").alias("n_lines"), F.sum("n_chars").cast("long").alias("n_chars")) \
+        .withColumn("approx_tokens", F.floor(F.col("n_chars") / 4).cast("long"))
+
+
+def corpus_bloat(spark: SparkSession, base_dir: str) -> DataFrame:
+    corpus, _ = ingest_corpus(read_table(spark, base_dir, "web_docs"))
+    return corpus_size(corpus)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over the tables
 # registered as views under their names; the tests compare them with the
@@ -394,3 +423,18 @@ WITH c AS ({CORPUS_INGEST_SQL}),
 SELECT doc_id, capped_chars, running_total::BIGINT AS running_total FROM r
 WHERE running_total - capped_chars <= 5000000
 """
+
+ROW_GROUP_STRIDE_SQL = f"""
+WITH m AS ({SHARD_MANIFEST_SQL})
+SELECT d.doc_id, m.shard_idx, (d.row_idx // 1024)::INTEGER AS rg_idx, d.row_idx
+FROM {_DOCS} d JOIN m USING (shard)
+WHERE m.split = 'train' AND (d.row_idx // 1024) % 2 = 0
+"""
+
+CORPUS_BLOAT_SQL = f"""
+WITH c AS ({CORPUS_INGEST_SQL})
+SELECT lang, count(DISTINCT shard)::INTEGER AS n_shards, count(*) AS n_docs,
+       sum(len(string_split(text, chr(10))) - CASE WHEN suffix(text, chr(10)) THEN 1 ELSE 0 END)::BIGINT AS n_lines,
+       sum(n_chars)::BIGINT AS n_chars, (sum(n_chars) // 4)::BIGINT AS approx_tokens
+FROM c GROUP BY lang
+"""

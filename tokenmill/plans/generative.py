@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tokenmill.functions import calculator
 from tokenmill.functions.text import extract_final_answer, md5_key, strip_ws
 from tokenmill.plans.chat import MESSAGES
-from tokenmill.plans.corpus import ingest_corpus
+from tokenmill.plans.corpus import CORPUS_INGEST_SQL, WS, ingest_corpus
 from tokenmill.sources.tables import read_table
 
 SAMPLE_KEY = ["model", "step", "item_id", "sample_idx"]
@@ -231,6 +231,12 @@ def corpus_words(corpus: DataFrame, lang: str = "en", min_len: int = 3, max_len:
     return words.where(F.col("word").rlike(f"^[a-z]{{{min_len},{max_len}}}$")).distinct()
 
 
+def word_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The word list the spelling exercises draw from."""
+    corpus, _ = ingest_corpus(read_table(spark, base_dir, "web_docs"))
+    return corpus_words(corpus)
+
+
 def spelling_rows(words: DataFrame) -> DataFrame:
     return words.select("word", F.concat(F.lit("Spell the word: "), "word").alias("prompt"),
                         F.concat("word", F.lit(":"), F.array_join(F.split("word", ""), ",")).alias("answer"))
@@ -362,3 +368,9 @@ SELECT model, step, item_id, sample_idx, reward,
        reward - avg(reward) OVER (PARTITION BY model, step, item_id) AS advantage
 FROM g
 """
+
+WORD_LIST_SQL = f"""
+WITH c AS ({CORPUS_INGEST_SQL}),
+     w AS (SELECT lower(unnest(regexp_split_to_array(text, '{WS}+'))) AS word FROM c WHERE lang = 'en')
+SELECT DISTINCT word FROM w WHERE regexp_full_match(word, '[a-z]{{3,12}}')
+"""
