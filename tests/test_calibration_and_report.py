@@ -110,8 +110,9 @@ def test_right_pad_pads_to_longest_in_batch(spark):
     for s in seqs:
         key = (s.shard, s.row_idx // 8)
         longest[key] = max(longest.get(key, 0), len(s.tokens))
-    got = {r.seq_id: r for r in packing.right_pad(spark, base).collect()}
-    assert len(got) == len({s.seq_id for s in seqs}) or len(got) == len(seqs)
+    rows = packing.right_pad(spark, base).collect()
+    assert len(rows) == len(seqs)
+    got = {r.seq_id: r for r in rows}
     for s in seqs:
         r = got[s.seq_id]
         n = longest[(s.shard, s.row_idx // 8)]

@@ -2,6 +2,7 @@
 when the stream is stopped and restarted on the same checkpoint while new
 files arrive."""
 
+import itertools
 import os
 import shutil
 
@@ -10,7 +11,7 @@ import pytest
 
 from conftest import data_dir
 from tokenmill.plans import chat, packing, tokenizer, training
-from tokenmill.streaming import bpb, chat as chat_stream, pack, tokenize
+from tokenmill.streaming import bpb, chat as chat_stream, pack, progress, tokenize
 from tokenmill.streaming import training as training_stream
 
 
@@ -111,3 +112,23 @@ def test_stream_pack_equals_batch_greedy_crop(spark):
     base = data_dir("sf0.001")
     cols = ["rank", "row_no", "inputs", "targets"]
     assert _rows(pack.stream_pack(spark, base), cols) == _rows(packing.pack_greedy_crop(spark, base), cols)
+
+
+def test_stream_epoch_progress_counts_each_conversation_once(spark, tmp_path):
+    src = data_dir("odd")
+    base = str(tmp_path / "in")
+    os.makedirs(base)
+    folder, files = _split_table(src, "chat_lines", base, 3)
+    work = str(tmp_path / "work")
+    _arrive(folder, files[0])
+    chat_stream.run_validated_sink(spark, base, work)
+    for f in files[1:]:
+        _arrive(folder, f)
+    good, _ = chat_stream.run_validated_sink(spark, base, work)
+    size = chat.chat_jsonl_ingest(spark, src).count()
+    rows = progress.epoch_progress(spark.read.parquet(good), size).orderBy("batch_id").collect()
+    assert [r.consumed for r in rows] == list(itertools.accumulate(r.n_consumed for r in rows))
+    assert rows[-1].consumed == size and rows[-1].progress == 1.0 and rows[-1].epochs_done == 1
+    assert [r.last_step for r in rows] == [False] * (len(rows) - 1) + [True]
+    half = progress.epoch_progress(spark.read.parquet(good), max(size // 2, 1)).orderBy("batch_id").collect()
+    assert half[-1].epochs_done == size // max(size // 2, 1)
