@@ -132,3 +132,17 @@ def test_report_summary_cells(spark):
         assert metrics[0] == "CORE"
         middle = metrics[1:-1] if metrics[-1] == "ChatCORE" else metrics[1:]
         assert middle == sorted(middle) and "ChatCORE" not in middle
+
+
+def test_score_catalog_holds_measured_and_estimated(spark, frame):
+    f, _ = frame
+    base = data_dir("sf0.1")
+    scores = evaluation.core_eval(spark, base)
+    fitted = calibration.fit_on_mean(f)
+    rows = calibration.catalog_scores(scores, fitted).collect()
+    measured = {r.model: r.centered for r in scores.where("task = 'CORE'").collect()}
+    estimated = {r.model: r.predicted for r in fitted.collect()}
+    assert {(r.model, r.source): r.core for r in rows} == {
+        **{(m, "measured"): v for m, v in measured.items()}, **{(m, "estimated"): v for m, v in estimated.items()}}
+    depths = [r.depth for r in rows]
+    assert depths == sorted(depths)

@@ -131,6 +131,25 @@ def ridge_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return ridge_fits(calibration_frame(core_eval(spark, base_dir), tasks))
 
 
+def catalog_scores(scores: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Measured CORE scores and the calibration's estimates in one table,
+    tagged by source and ordered by model depth (the number in ``dN``)."""
+    measured = scores.where(F.col("task") == "CORE").select(
+        "model", F.lit("measured").alias("source"), F.col("centered").alias("core"))
+    estimated = fitted.select("model", F.lit("estimated").alias("source"), F.col("predicted").alias("core"))
+    allx = measured.unionByName(estimated)
+    depth = F.regexp_extract("model", r"^d(\d+)", 1)
+    allx = allx.withColumn("depth", F.when(depth != "", depth.cast("int")))
+    return allx.select("model", "depth", "source", "core").orderBy(
+        F.asc_nulls_last("depth"), "model", "source")
+
+
+def score_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    tasks = read_table(spark, base_dir, "eval_tasks")
+    scores = core_eval(spark, base_dir)
+    return catalog_scores(scores, fit_on_mean(calibration_frame(scores, tasks)))
+
+
 # ---------------------------------------------------------------- stages
 
 # Training stages in pipeline order; a model is named <size>-<stage>.
