@@ -95,7 +95,12 @@ def train_bpe(pretoken_counts: DataFrame, n_merges: int, candidates: int = 256)
     spark = pretoken_counts.sparkSession
     words = pretoken_counts.where(F.length("pretoken") > 0).select("pretoken", "n")
     # Multi-byte pre-tokens only; cached because every round reads them.
-    words = words.where(F.octet_length(F.col("pretoken").cast("binary")) >= 2).cache()
+    # Hash-partitioned over every core: the distinct-word table is small
+    # enough that adaptive execution would coalesce it into one partition,
+    # and each round's Python work would then run in a single task.
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    words = words.where(F.octet_length(F.col("pretoken").cast("binary")) >= 2) \
+        .repartition(parts, "pretoken").cache()
     token_bytes = {i: bytes([i]) for i in range(256)}
     ranks = {v: k for k, v in token_bytes.items()}
     merges: list[tuple[int, int, int, int]] = []
