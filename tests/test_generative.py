@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir
 from tokenmill.functions import calculator
 from tokenmill.plans import generative
+from tokenmill.sources.tables import read_table
 
 
 def test_calculator_rules():
@@ -111,3 +112,62 @@ def test_advantages_sum_to_zero(spark):
     for r in generative.group_advantage(spark, data_dir("odd")).collect():
         acc[(r.model, r.step, r.item_id)] += r.advantage
     assert all(abs(v) < 1e-9 for v in acc.values())
+
+
+def _scan_blocks(ids, sp):
+    """Plain scan of a token stream for calculator blocks and their outputs."""
+    blocks, cur, out = [], None, None
+    for pos, t in enumerate(ids):
+        if t == sp["python_start"]:
+            cur = {"start": pos, "end": None, "expr": [], "out": None}
+            blocks.append(cur)
+        elif t == sp["python_end"] and cur is not None and cur["end"] is None:
+            cur["end"] = pos
+        elif t == sp["output_start"]:
+            out = []
+            if blocks:
+                blocks[-1]["out"] = out
+        elif t == sp["output_end"]:
+            out = None
+        elif cur is not None and cur["end"] is None:
+            cur["expr"].append(t)
+        elif out is not None:
+            out.append(t)
+    return blocks
+
+
+def test_tool_blocks_match_a_plain_scan(spark):
+    from tokenmill.operators.tokenize import VocabHandle
+    from tokenmill.plans.chat import SPECIAL_NAMES
+
+    vocab = VocabHandle(read_table(spark, data_dir("odd"), "vocab"))
+    sp = {k: vocab.special(v) for k, v in SPECIAL_NAMES.items()}
+
+    def b(text):
+        return list(text.encode())
+
+    # Made-up token streams: a closed call with output, two calls where only
+    # the second has output, an unclosed call, an output with no call.
+    streams = [
+        [sp["bos"], sp["python_start"], *b("2+3"), sp["python_end"], sp["output_start"], *b("5"),
+         sp["output_end"], sp["assistant_end"]],
+        [sp["bos"], sp["python_start"], *b("2*2"), sp["python_end"], *b(" so "), sp["python_start"], *b("9"),
+         sp["python_end"], sp["output_start"], *b("9"), sp["output_end"]],
+        [sp["python_start"], *b("1+")],
+        [sp["output_start"], *b("5"), sp["output_end"]],
+        [sp["python_start"], *b("4/2"), sp["python_end"], sp["output_start"], *b("3"), sp["output_end"]],
+    ]
+    df = spark.createDataFrame([("f", i, s) for i, s in enumerate(streams)], "file string, line_no int, ids array<int>")
+    got = {(r.line_no, r.block_no): r for r in generative.token_tool_blocks(df, vocab).collect()}
+    want = {}
+    for i, s in enumerate(streams):
+        for k, blk in enumerate(_scan_blocks(s, sp)):
+            want[(i, k)] = blk
+    assert sorted(got) == sorted(want)
+    for key, blk in want.items():
+        r = got[key]
+        assert (r.start_pos, r.end_pos) == (blk["start"], blk["end"])
+        assert r.expression == bytes(blk["expr"]).decode()
+        assert r.output == (None if blk["out"] is None else bytes(blk["out"]).decode())
+    assert got[(0, 0)].ok and got[(1, 1)].ok
+    assert not got[(1, 0)].ok and not got[(2, 0)].ok and not got[(4, 0)].ok
