@@ -79,6 +79,9 @@ def test_task_sequence_is_ordered_concatenation(spark):
     assert got == want
     positions = sorted(r.position for r in chat.build_sequence(convs, items).collect())
     assert positions == list(range(len(want)))
+    # Many small buckets per file give the same order.
+    small = chat.build_sequence(convs, items, block=3).orderBy("position").collect()
+    assert [(r.source, r.local_key) for r in small] == want
 
 
 def test_letter_ids_are_single_byte_tokens(spark):

@@ -336,23 +336,23 @@ def task_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_mixture(chat_jsonl_ingest(spark, base_dir), read_table(spark, base_dir, "gen_items"))
 
 
-def build_sequence(conversations: DataFrame, gen_items: DataFrame) -> DataFrame:
+def build_sequence(conversations: DataFrame, gen_items: DataFrame, block: int = 4096) -> DataFrame:
     """The training examples as one ordered curriculum, without shuffling:
     conversations in (file, line) order, then math items, then spelling
     items, each in item order; ``position`` counts from 0 across all.
-    Positions come from buckets monotone in that order (a file, a block of
-    item ids), so no single task orders the whole list."""
+    Positions come from buckets monotone in that order (source, file and a
+    block of ``block`` lines or item ids), so neither the whole list nor one
+    large file is ever ordered by a single task."""
     chat = conversations.select(F.lit(0).alias("_src"), F.lit("chat").alias("source"),
                                 F.concat_ws(":", "file", F.col("line_no").cast("string")).alias("local_key"),
                                 F.col("file").alias("_k1"), F.col("line_no").cast("long").alias("_k2"))
     gen = gen_items.where(F.col("task").isin("math_word", "spell_count")).select(
         F.when(F.col("task") == "math_word", 1).otherwise(2).alias("_src"),
         F.when(F.col("task") == "math_word", "math").otherwise("spell").alias("source"),
-        F.col("item_id").cast("string").alias("local_key"),
-        F.lpad(F.floor(F.col("item_id") / 4096).cast("string"), 20, "0").alias("_k1"),
+        F.col("item_id").cast("string").alias("local_key"), F.lit("").alias("_k1"),
         F.col("item_id").cast("long").alias("_k2"))
     allx = chat.unionByName(gen)
-    bucket = F.concat(F.col("_src").cast("string"), F.lit("|"), F.col("_k1"))
+    bucket = F.struct("_src", "_k1", F.floor(F.col("_k2") / block).alias("_b"))
     return dense_positions(allx, ["_src", "_k1", "_k2"], bucket).select("source", "local_key", "position")
 
 
