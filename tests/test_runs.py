@@ -91,3 +91,11 @@ def test_fallback_takes_best_run_when_curve_opens_down(spark):
                                      "tokens long, val_bpb double, core_score double")
     r = sweeps.fit_isoflops(df).first()
     assert r.fallback and r.best_bpb == 0.5 and r.n_opt == 1e10
+
+
+def test_loss_records_same_for_any_block_size(spark):
+    curve = training.train_curve_clean(spark, data_dir("odd"))
+    cols = ["run_id", "step", "loss", "previous_best", "gain", "pct_gain"]
+    small = sorted(tuple(r[c] for c in cols) for r in training.loss_records(curve, block=5).collect())
+    large = sorted(tuple(r[c] for c in cols) for r in training.loss_records(curve).collect())
+    assert small == large and small

@@ -45,9 +45,11 @@ _OPS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 def running_aggregate(df: DataFrame, value: Column, op: str, order_cols: Sequence,
                       block: Column, partition_cols: Sequence[str] = (),
-                      out: str = "running") -> DataFrame:
+                      out: str = "running", include_current: bool = True) -> DataFrame:
     """Add ``out`` = ``op`` (sum, min or max) of ``value`` over the rows of the
-    partition up to and including this one, in ``order_cols`` order.
+    partition up to and including this one, in ``order_cols`` order
+    (``include_current=False``: the rows strictly before it; null for the
+    first row).
 
     ``block`` must be monotone in the order; each block is one window
     partition and a per-block total carries the prefix across blocks.
@@ -56,7 +58,7 @@ def running_aggregate(df: DataFrame, value: Column, op: str, order_cols: Sequenc
     keys = list(partition_cols)
     b = df.withColumn("_block", block).withColumn("_value", value)
     within = (Window.partitionBy(*keys, "_block").orderBy(*_cols(order_cols))
-              .rowsBetween(Window.unboundedPreceding, 0))
+              .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     b = b.withColumn("_within", agg("_value").over(within))
     totals = b.groupBy(*keys, "_block").agg(agg("_value").alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
