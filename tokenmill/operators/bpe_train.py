@@ -37,24 +37,6 @@ PAIR_SCHEMA = T.StructType([T.StructField("left", T.IntegerType()),
                             T.StructField("n", T.LongType())])
 
 
-def utf8_byte_array(c) -> "F.Column":
-    """The UTF-8 bytes of a string as array<int> (0..255)."""
-    b = c.cast("binary")
-    h = F.hex(b)
-    return F.transform(F.sequence(F.lit(0), F.octet_length(b) - 1),
-                       lambda k: F.conv(F.substring(h, k * 2 + 1, 2), 16, 10).cast("int"))
-
-
-def byte_pairs(words: DataFrame, symbols: str = "symbols", weight: str = "n") -> DataFrame:
-    """(left, right, n): weighted counts of adjacent symbols within words."""
-    pairs = F.transform(F.sequence(F.lit(0), F.size(symbols) - 2),
-                        lambda k: F.struct(F.element_at(symbols, k + 1).alias("left"),
-                                           F.element_at(symbols, k + 2).alias("right")))
-    w = words.where(F.size(symbols) >= 2).select(F.explode(pairs).alias("p"), weight)
-    return w.groupBy(F.col("p.left").alias("left"), F.col("p.right").alias("right")) \
-        .agg(F.sum(weight).cast("long").alias("n"))
-
-
 def choose_merges(ranked: list, budget: int) -> list:
     """The exact merge prefix of one round from pairs ranked best first."""
     chosen, lefts, rights = [], set(), set()

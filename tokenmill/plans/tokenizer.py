@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenmill.functions.text import pretokens, utf8_lossy
-from tokenmill.operators.bpe_train import byte_pairs, train_bpe, utf8_byte_array
+from tokenmill.operators.bpe_train import train_bpe
 from tokenmill.operators.tokenize import VocabHandle, decode_ids, encode_texts
 from tokenmill.plans.chat import SPECIAL_NAMES
 from tokenmill.plans.corpus import budgeted_texts, ingest_corpus
@@ -34,8 +34,18 @@ def pretoken_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pair_count_table(counts: DataFrame) -> DataFrame:
-    words = counts.select(utf8_byte_array(F.col("pretoken")).alias("symbols"), "n")
-    return byte_pairs(words).select(F.col("left").alias("left_byte"), F.col("right").alias("right_byte"), "n")
+    """Weighted counts of adjacent UTF-8 byte pairs within pre-tokens.
+
+    Each pre-token's bytes are written as hex; one regex match per byte
+    position captures that byte and the next one (a lookahead, so matches
+    overlap), giving every adjacent pair as four hex digits without a
+    per-element lambda.  Pairs are summed as strings and decoded to byte
+    values only once per distinct pair."""
+    h = F.hex(F.col("pretoken").cast("binary"))
+    pairs = F.regexp_extract_all(h, F.lit("(?=([0-9A-F]{4}))[0-9A-F]{2}"), 1)
+    g = counts.select(F.explode(pairs).alias("_p"), "n").groupBy("_p").agg(F.sum("n").cast("long").alias("n"))
+    return g.select(F.conv(F.substring("_p", 1, 2), 16, 10).cast("int").alias("left_byte"),
+                    F.conv(F.substring("_p", 3, 2), 16, 10).cast("int").alias("right_byte"), "n")
 
 
 def pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
