@@ -96,8 +96,14 @@ def classify_lines(chat_lines: DataFrame) -> DataFrame:
         "transform(_f, m -> named_struct('role', m.role, 'parts', "
         "if(m.ctype = 'STRING', array(named_struct('type', 'text', 'text', m.text)), "
         "transform(m.parts, p -> named_struct('type', p.type, 'text', p.text)))))")
-    p = p.withColumn("outcome", outcome)
-    return p.withColumn("messages", F.when(F.col("outcome") == "ok", canonical).cast(MESSAGES))
+    # The outcome and messages leave through a one-row generator: a filter
+    # on the outcome then stays above it instead of being pushed into the
+    # scan with every parse expression copied into its condition.
+    result = F.struct(outcome.alias("outcome"), canonical.alias("_canonical"))
+    base = [c for c in p.columns if c not in ("_f", "_body")]
+    p = p.select(*base, F.inline(F.array(result)))
+    return p.withColumn("messages", F.when(F.col("outcome") == "ok", F.col("_canonical")).cast(MESSAGES)) \
+        .drop("_canonical")
 
 
 def ingest_conversations(chat_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
