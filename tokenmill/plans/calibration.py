@@ -22,6 +22,16 @@ from tokenmill.sources.tables import read_table
 RIDGE_ALPHAS = (0.0, 0.001, 0.01, 0.1, 1.0)
 
 
+def benchmark_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per (model, task) benchmark scores, checkpointed once: the fits
+    read this small table many times, and each read would otherwise score
+    the whole loss table again."""
+    from tokenmill.session import scratch_root
+
+    scratch_root(spark)
+    return core_eval(spark, base_dir).checkpoint(eager=True)
+
+
 def _feature_tasks(tasks: DataFrame, feature_tasks) -> DataFrame:
     if feature_tasks is None:
         return tasks.where(F.col("task_type") == "multiple_choice").select(F.col("label").alias("task"))
@@ -51,7 +61,7 @@ def rank_predictors(frame: DataFrame) -> DataFrame:
 
 def predictor_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     tasks = read_table(spark, base_dir, "eval_tasks")
-    return rank_predictors(calibration_frame(core_eval(spark, base_dir), tasks))
+    return rank_predictors(calibration_frame(benchmark_scores(spark, base_dir), tasks))
 
 
 def fit_on_mean(frame: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def fit_on_mean(frame: DataFrame) -> DataFrame:
 
 def linear_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     tasks = read_table(spark, base_dir, "eval_tasks")
-    return fit_on_mean(calibration_frame(core_eval(spark, base_dir), tasks))
+    return fit_on_mean(calibration_frame(benchmark_scores(spark, base_dir), tasks))
 
 
 def ridge_fits(frame: DataFrame, alphas=RIDGE_ALPHAS) -> DataFrame:
@@ -128,7 +138,7 @@ def ridge_fits(frame: DataFrame, alphas=RIDGE_ALPHAS) -> DataFrame:
 
 def ridge_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     tasks = read_table(spark, base_dir, "eval_tasks")
-    return ridge_fits(calibration_frame(core_eval(spark, base_dir), tasks))
+    return ridge_fits(calibration_frame(benchmark_scores(spark, base_dir), tasks))
 
 
 def catalog_scores(scores: DataFrame, fitted: DataFrame) -> DataFrame:
@@ -146,7 +156,7 @@ def catalog_scores(scores: DataFrame, fitted: DataFrame) -> DataFrame:
 
 def score_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     tasks = read_table(spark, base_dir, "eval_tasks")
-    scores = core_eval(spark, base_dir)
+    scores = benchmark_scores(spark, base_dir)
     return catalog_scores(scores, fit_on_mean(calibration_frame(scores, tasks)))
 
 

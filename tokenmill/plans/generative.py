@@ -211,16 +211,16 @@ def token_tool_blocks(rendered: DataFrame, vocab: VocabHandle) -> DataFrame:
     kind = (F.when(F.col("id").isin(*markers), None).when(F.col("_in_py"), "expr")
             .when(F.col("_in_out") & (F.col("block_no") >= 0), "out"))
     t = t.withColumn("kind", kind)
-    starts = t.where(F.col("id") == sp["python_start"]).select(*conv, "block_no", F.col("pos").alias("start_pos"))
-    ends = t.where(F.col("id") == sp["python_end"]).groupBy(*conv, "block_no").agg(
-        F.min("pos").alias("end_pos"))
-    toks = t.where(F.col("kind").isNotNull()).groupBy(*conv, "block_no").agg(
+    # One aggregation per (stream, block) gives the markers and both token
+    # lists, so the rendered streams are read once.
+    blocks = t.where(F.col("block_no") >= 0).groupBy(*conv, "block_no").agg(
+        F.min(F.when(F.col("id") == sp["python_start"], F.col("pos"))).alias("start_pos"),
+        F.min(F.when(F.col("id") == sp["python_end"], F.col("pos"))).alias("end_pos"),
         F.sort_array(F.collect_list(F.when(F.col("kind") == "expr", F.struct("pos", "id")))).alias("_e"),
         F.sort_array(F.collect_list(F.when(F.col("kind") == "out", F.struct("pos", "id")))).alias("_o"))
-    toks = toks.select(*conv, "block_no", F.transform("_e", lambda x: x["id"]).alias("expr_ids"),
-                       F.when(F.size("_o") > 0, F.transform("_o", lambda x: x["id"])).alias("out_ids"))
-    blocks = starts.join(ends, [*conv, "block_no"], "left").join(toks, [*conv, "block_no"], "left") \
-        .withColumn("expr_ids", F.coalesce("expr_ids", F.array().cast("array<int>")))
+    blocks = blocks.select(*conv, "block_no", "start_pos", "end_pos",
+                           F.transform("_e", lambda x: x["id"]).alias("expr_ids"),
+                           F.when(F.size("_o") > 0, F.transform("_o", lambda x: x["id"])).alias("out_ids"))
     keep = (*conv, "block_no", "start_pos", "end_pos", "out_ids")
     blocks = decode_ids(blocks, vocab, "expr_ids", keep=keep, out="expression")
     blocks = decode_ids(blocks, vocab, "out_ids", keep=(*conv, "block_no", "start_pos", "end_pos", "expression"),
