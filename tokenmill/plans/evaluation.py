@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenmill.functions.text import md5_key, rstrip_ws, strip_ws
 from tokenmill.operators.ordering import dense_positions
 from tokenmill.operators.tokenize import VocabHandle, encode_texts
+from tokenmill.session import scratch_root
 from tokenmill.sources.tables import read_table
 
 BOS_NAME = "<|bos|>"
@@ -131,13 +132,18 @@ def render_prompts(items: DataFrame, tasks: DataFrame, seed: int = 1234) -> Data
                  .when(ttype == "schema",
                        F.concat(F.element_at("context_options", F.col("gold") + 1), d, F.col("continuation")))
                  .otherwise(F.concat(ctx, d, cont)))
-    good = good.withColumn("shot_text", shot_text)
+    # The valid items feed the few-shot ring, the shot texts and the three
+    # prompt forms; checkpointing them (and the items with their prefixes
+    # below) keeps each of those reads from re-running the integrity check.
+    scratch_root(items.sparkSession)
+    good = good.withColumn("shot_text", shot_text).checkpoint(eager=True)
     pairs = fewshot_pairs(good.drop("continuation_delimiter", "task_type"), tasks, seed)
     shots = pairs.join(good.select(F.col("item_id").alias("shot_item_id"), "shot_text"), "shot_item_id")
     prefix = shots.groupBy("item_id").agg(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("shot_no", "shot_text"))),
         lambda s: F.concat(s["shot_text"], F.lit("\n\n"))), "").alias("prefix"))
-    g = good.join(prefix, "item_id", "left").withColumn("prefix", F.coalesce("prefix", F.lit("")))
+    g = good.join(prefix, "item_id", "left").withColumn("prefix", F.coalesce("prefix", F.lit(""))) \
+        .checkpoint(eager=True)
     mc = g.where(ttype == "multiple_choice").select(
         "item_id", F.posexplode("choices").alias("option", "choice"), "prefix", "query",
         "continuation_delimiter").select(
