@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tokenmill.functions.text import is_blank, md5_key
 from tokenmill.operators.ordering import dense_positions, running_aggregate
+from tokenmill.session import scratch_root
 from tokenmill.sources.tables import read_table
 
 # ---------------------------------------------------------------- ingest
@@ -160,7 +161,11 @@ def repackage_plan(corpus: DataFrame, seed: int = 42, char_budget: int = 2_000_0
                    block_size: int = 1024) -> DataFrame:
     """(doc_id, shard_no, pos) for every document written by repackaging."""
     key = md5_key(seed, "doc_id")
-    docs = corpus.select("doc_id", "n_chars", key.alias("_key"))
+    # Every later step reads only (doc_id, n_chars); that small table is
+    # checkpointed once, so the document texts are scanned once here and
+    # not again by each of the position, block and assignment steps.
+    scratch_root(corpus.sparkSession)
+    docs = corpus.select("doc_id", "n_chars", key.alias("_key")).checkpoint(eager=True)
     docs = dense_positions(docs, ["_key", "doc_id"], F.substring("_key", 1, 3), out="gpos")
     docs = docs.withColumn("block", F.floor(F.col("gpos") / block_size).cast("long"))
     blocks = docs.groupBy("block").agg(F.count(F.lit(1)).alias("n_docs"),
