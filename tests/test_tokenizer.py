@@ -223,3 +223,21 @@ def test_merge_kernel_long_and_short_paths_agree():
     for text in ["a" * 300, "ab" * 200, "東京は晴れ" * 40, " " * 500]:
         b = text.encode()
         assert merge_piece(b, ranks) == _naive_merge(b, ranks)
+
+
+def test_compression_by_language_matches_per_document_encoding(spark):
+    base = data_dir("sf0.001")
+    from tokenmill.plans import corpus as corpus_jobs
+
+    docs = {r.doc_id: r for r in corpus_jobs.corpus_ingest(spark, base).collect()}
+    ids = {r.doc_id: r.n_tokens for r in tokenizer.bpe_encode(spark, base).collect()}
+    want = {}
+    for doc_id, r in docs.items():
+        b, t = want.get(r.lang, (0, 0))
+        want[r.lang] = (b + len(r.text.encode("utf-8")), t + ids[doc_id] - 1)
+    got = {r.lang: (r.n_bytes, r.n_tokens) for r in tokenizer.compression_ratio(spark, base).collect()}
+    assert got == want
+    cmp = {r.lang: r for r in tokenizer.tokenizer_compare(spark, base).collect()}
+    for lang, (b, t) in want.items():
+        assert cmp[lang].n_bytes == b and cmp[lang].ours_tokens == t
+        assert cmp[lang].ref_tokens >= t

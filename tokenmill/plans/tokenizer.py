@@ -177,8 +177,11 @@ def merges_from_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compression_by_lang(corpus: DataFrame, vocab: VocabHandle) -> DataFrame:
-    enc = encode_corpus(corpus, vocab).select("doc_id", (F.col("n_tokens") - 1).alias("t"))
-    j = enc.join(corpus.select("doc_id", "lang", F.octet_length("text").alias("b")), "doc_id")
+    """UTF-8 bytes, tokens and bytes per token per language.  Language and
+    byte count ride along through the encoder, so the texts are read once."""
+    staged = corpus.select("doc_id", "lang", F.octet_length("text").alias("b"), "text")
+    enc = encode_texts(staged, vocab, "text", keep=("doc_id", "lang", "b"), bos=vocab.special(BOS_NAME))
+    j = enc.select("lang", "b", (F.col("n_tokens") - 1).alias("t"))
     return j.groupBy("lang").agg(F.sum("b").cast("long").alias("n_bytes"),
                                  F.sum("t").cast("long").alias("n_tokens")) \
         .withColumn("ratio", F.col("n_bytes") / F.col("n_tokens"))
