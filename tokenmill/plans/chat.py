@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tokenmill.functions.text import is_blank, md5_key, pretokens
 from tokenmill.operators.ordering import dense_positions
 from tokenmill.operators.tokenize import VocabHandle, _encoder
+from tokenmill.session import scratch_root
 from tokenmill.sources.tables import read_table
 
 PART = T.StructType([T.StructField("type", T.StringType()), T.StructField("text", T.StringType())])
@@ -334,6 +335,10 @@ def build_mixture(conversations: DataFrame, gen_items: DataFrame, seed: int = 42
     allx = chat.unionByName(gen).select("source", "local_key", F.explode(
         F.sequence(F.lit(1), F.col("_epochs"))).alias("epoch"))
     allx = allx.withColumn("_k", md5_key(seed, "source", "local_key", "epoch"))
+    # Positions read the key table twice (bucket counts, then rows); it is
+    # checkpointed so the conversation lines are parsed once.
+    scratch_root(allx.sparkSession)
+    allx = allx.checkpoint(eager=True)
     return dense_positions(allx, ["_k", "source", "local_key", "epoch"], F.substring("_k", 1, 3)) \
         .select("source", "local_key", F.col("epoch").cast("int"), "position")
 
@@ -357,7 +362,8 @@ def build_sequence(conversations: DataFrame, gen_items: DataFrame, block: int =
         F.when(F.col("task") == "math_word", "math").otherwise("spell").alias("source"),
         F.col("item_id").cast("string").alias("local_key"), F.lit("").alias("_k1"),
         F.col("item_id").cast("long").alias("_k2"))
-    allx = chat.unionByName(gen)
+    scratch_root(conversations.sparkSession)
+    allx = chat.unionByName(gen).checkpoint(eager=True)  # parsed once, read twice below
     bucket = F.struct("_src", "_k1", F.floor(F.col("_k2") / block).alias("_b"))
     return dense_positions(allx, ["_src", "_k1", "_k2"], bucket).select("source", "local_key", "position")
 
