@@ -171,3 +171,26 @@ def test_tool_blocks_match_a_plain_scan(spark):
         assert r.output == (None if blk["out"] is None else bytes(blk["out"]).decode())
     assert got[(0, 0)].ok and got[(1, 1)].ok
     assert not got[(1, 0)].ok and not got[(2, 0)].ok and not got[(4, 0)].ok
+
+
+def test_chat_score_is_mean_any_pass_over_required_tasks(spark):
+    base = data_dir("odd")
+    graded = generative.grade(read_table(spark, base, "gen_samples"), read_table(spark, base, "gen_items"))
+    passed = {}
+    for r in graded.collect():
+        key = (r.model, r.step, r.task, r.item_id)
+        passed[key] = passed.get(key, False) or bool(r.correct)
+    per_task = {}
+    for (model, step, task, _), ok in passed.items():
+        n, k = per_task.get((model, step, task), (0, 0))
+        per_task[(model, step, task)] = (n + 1, k + ok)
+    want = {}
+    for (model, step) in {(m, s) for m, s, _ in per_task}:
+        accs = [per_task[(model, step, t)][1] / per_task[(model, step, t)][0]
+                for t in ("math_word", "spell_count") if (model, step, t) in per_task]
+        if len(accs) == 2:
+            want[(model, step)] = sum(accs) / 2
+    got = {(r.model, r.step): r.chatcore for r in generative.chat_score(graded).collect()}
+    assert sorted(got) == sorted(want)
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value)

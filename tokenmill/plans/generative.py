@@ -107,8 +107,14 @@ def chat_score(graded: DataFrame, required_tasks=("math_word", "spell_count"),
     """Per (model, step): mean of baseline-centred any-pass accuracies over
     the required tasks, reported only when every one of them is present.
     Generative tasks have a 0 baseline unless ``baselines`` says otherwise."""
+    return chat_score_from_accuracy(any_pass(graded), required_tasks, baselines)
+
+
+def chat_score_from_accuracy(accuracy: DataFrame, required_tasks=("math_word", "spell_count"),
+                             baselines: dict | None = None) -> DataFrame:
+    """The chat score from per (model, step, task) any-pass accuracies."""
     baselines = baselines or {}
-    acc = any_pass(graded).where(F.col("task").isin(*required_tasks))
+    acc = accuracy.where(F.col("task").isin(*required_tasks))
     b = F.lit(0.0)
     for task, value in baselines.items():
         b = F.when(F.col("task") == task, F.lit(value)).otherwise(b)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenmill.plans import generative, tokenizer
 from tokenmill.plans.calibration import STAGES, model_parts
 from tokenmill.plans.evaluation import core_eval
+from tokenmill.session import scratch_root
 from tokenmill.sources.tables import read_table
 
 
@@ -30,9 +31,12 @@ def metric_rows(core: DataFrame, bpb: DataFrame, graded: DataFrame) -> DataFrame
                                                         F.col("centered").alias("value"))
     val = _last_step(bpb.where(F.col("split") == "val"), ["bpb"])
     m_bpb = val.select("model", F.lit("val_bpb").alias("metric"), F.col("bpb").alias("value"))
-    chat = _last_step(generative.chat_score(graded), ["chatcore"])
+    # Per-task accuracies are small and feed two metrics: checkpointed so
+    # the samples are graded once.
+    scratch_root(graded.sparkSession)
+    acc = generative.any_pass(graded).checkpoint(eager=True)
+    chat = _last_step(generative.chat_score_from_accuracy(acc), ["chatcore"])
     m_chat = chat.select("model", F.lit("ChatCORE").alias("metric"), F.col("chatcore").alias("value"))
-    acc = generative.any_pass(graded)
     last = acc.groupBy("model", "task").agg(F.max_by("accuracy", "step").alias("value"))
     m_acc = last.select("model", F.col("task").alias("metric"), "value")
     return m_core.unionByName(m_bpb).unionByName(m_acc).unionByName(m_chat)
