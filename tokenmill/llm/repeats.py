@@ -55,8 +55,12 @@ class Search:
     earlier_only: bool = False
 
 
-#: Bytes of a fingerprint that travel: the first step may report a few too many.
-SCREEN_BYTES, EXACT_BYTES = 5, 8
+#: Bytes of a fingerprint that travel, besides the bits its bucket stands for.
+#: The first step may report a few pieces too many, the second may not.
+SCREEN_BYTES, EXACT_BYTES = 4, 7
+#: Bits of the set of documents with a match.  Its size is fixed; where it is
+#: full, more texts travel and the result stays the same.
+MATCHED_BITS = 1 << 23
 
 
 def _pack(prints: np.ndarray, width: int) -> bytes:
@@ -91,7 +95,7 @@ def _notices(ids: np.ndarray, doc: np.ndarray, prints: np.ndarray, anchor: np.nd
     if earlier_only:
         told = once & (ids[doc] > ids[doc[firsts]][group])
     else:
-        told = once & (np.add.reduceat(once, firsts)[group] > 1) if len(firsts) else once
+        told = once & (np.diff(np.append(firsts, len(value)))[group] > 1)
     sent, owner = value[firsts], doc[firsts]
     place = ((sent >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)).astype(np.int64)
     rows = {name: [] for name in _NOTICE.names}
@@ -151,6 +155,20 @@ def _elsewhere(notices: DataFrame, width: int, earlier_only: bool) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list("prints").alias("found")))
 
 
+def _split(docs: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with an answer, and the others.
+
+    The test is a set of hashed ids of at most MATCHED_BITS / 64 rows.  It
+    also holds for a few documents whose hash falls on another's; their text
+    travels in vain."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MATCHED_BITS))
+    word, flag = F.floor(bit / 64), F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {MATCHED_BITS}) % 64))")
+    words = F.broadcast(answers.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits")))
+    tested = docs.join(words, word == words["word"], "left")
+    hit = F.coalesce(F.col("bits"), F.lit(0)).bitwiseAND(flag) != 0
+    return tested.where(hit).select("doc_id", "text"), tested.where(~hit).select("doc_id", "text")
+
+
 class _Slice:
     """One slice of documents in doc_id order, with the hashes of its units."""
 
@@ -231,6 +249,15 @@ def repeated(documents: DataFrame, search: Search, digest: Callable[[TextBytes,
 
     plain = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("near", pa.binary()), *schema])
 
+    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            s = _Slice(batch, search)
+            yield _result(s, np.zeros(len(s.doc), bool))
+
+    def _result(s: _Slice, gone: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"doc_id": s.ids, **digest(s.text, gone, s.offsets)},
+                                          schema=pa.schema([("doc_id", pa.int64()), *schema]))
+
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish texts without a candidate; pass the others on, each with its candidates."""
         for batch in slices(batches):
@@ -238,22 +265,26 @@ def repeated(documents: DataFrame, search: Search, digest: Callable[[TextBytes,
             starts = candidates(s, s.batch.column("found").to_pylist())
             cuts = np.searchsorted(starts, s.offsets)
             open_ = cuts[1:] > cuts[:-1]
-            near = [(starts[a:b] - o).astype(np.uint32).tobytes() if a < b else None
-                    for a, b, o in zip(cuts[:-1], cuts[1:], s.offsets)]
+            mask = np.zeros(len(s.doc), bool)
+            mask[starts] = True
+            near = [np.packbits(mask[a:b]).tobytes() if o else None
+                    for a, b, o in zip(s.offsets, s.offsets[1:], open_)]
             columns = digest(s.text, np.zeros(len(s.doc), bool), s.offsets)
             text = [t if o else None for t, o in zip(s.batch.column("text").to_pylist(), open_)]
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": s.ids, "text": text, "near": near, **columns}, schema=plain)
 
-    first = _elsewhere(docs.mapInArrow(announce, NOTICE), SCREEN_BYTES, False)
-    screened = (docs.join(first, "doc_id", "left")
+    first = _elsewhere(docs.mapInArrow(announce, NOTICE), SCREEN_BYTES, False).checkpoint()
+    matched, others = _split(docs, first)
+    rest = others.mapInArrow(unmatched, f"doc_id long, {spark_schema}")
+    screened = (matched.join(first, "doc_id", "left")
                 .mapInArrow(screen, f"doc_id long, text string, near binary, {spark_schema}").checkpoint())
     left = screened.where("near IS NOT NULL").select("doc_id", "text", "near")
 
     def windows(s: _Slice) -> np.ndarray:
-        near = [np.frombuffer(x, np.uint32).astype(np.int64) + o
-                for x, o in zip(s.batch.column("near").to_pylist(), s.offsets)]
-        return np.concatenate([*near, np.zeros(0, np.int64)])
+        near = [np.unpackbits(np.frombuffer(x, np.uint8), count=n)
+                for x, n in zip(s.batch.column("near").to_pylist(), np.diff(s.offsets))]
+        return np.flatnonzero(np.concatenate([*near, np.zeros(0, np.uint8)]))
 
     def announce_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -268,10 +299,8 @@ def repeated(documents: DataFrame, search: Search, digest: Callable[[TextBytes,
             starts = windows(s)
             prints = s.hashes.spans(starts, starts + search.length)
             hit = s.known(starts, prints, s.batch.column("found").to_pylist(), EXACT_BYTES, search.earlier_only)
-            gone = _covered(len(s.doc), starts[hit], search.length)
-            yield pa.RecordBatch.from_pydict({"doc_id": s.ids, **digest(s.text, gone, s.offsets)},
-                                             schema=pa.schema([("doc_id", pa.int64()), *schema]))
+            yield _result(s, _covered(len(s.doc), starts[hit], search.length))
 
     second = _elsewhere(left.mapInArrow(announce_windows, NOTICE), EXACT_BYTES, search.earlier_only)
     done = screened.where("near IS NULL").select("doc_id", *schema.names)
-    return done.unionByName(left.join(second, "doc_id", "left").mapInArrow(finish, f"doc_id long, {spark_schema}"))
+    return rest.unionByName(done).unionByName(left.join(second, "doc_id", "left").mapInArrow(finish, f"doc_id long, {spark_schema}"))
