@@ -5,7 +5,9 @@ sampled position inside it.  So the search has two steps, and each asks the
 same question, "which of these fingerprints occur elsewhere?":
 
 1. Short pieces at sampled positions.  Most texts end here, without a match.
-2. Every full-length window that holds a matched piece.
+2. Every full-length window that holds a matched piece.  Where samples are
+   regular enough, longer windows at samples settle the inside of long repeats
+   first, and only the windows near their ends are left to compare.
 
 Fingerprints travel packed, many to a row, grouped into buckets by value.  A
 task sorts one bucket at a time and answers each document with those of its
@@ -53,6 +55,9 @@ class Search:
     sampled: Callable[[np.ndarray], np.ndarray]
     anchors: Callable[[np.ndarray], np.ndarray]
     earlier_only: bool = False
+    #: If every run of so many positions has one that is sampled in both of
+    #: two equal stretches, long repeats are settled from samples alone.
+    period: int = 0
 
 
 #: Bytes of a fingerprint that travel, besides the bits its bucket stands for.
@@ -73,6 +78,28 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
     return out.reshape(-1).view(np.uint64)
 
 
+def _compress(text: str) -> bytes:
+    data = text.encode()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _decompress(packed: bytes) -> str:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).decode()
+
+
+PACKED = "doc_id long, size long, packed binary"
+_PACKED = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that have to travel do so compressed."""
+    for batch in slices(batches):
+        packed = [None if t is None else _compress(t) for t in batch.column("text").to_pylist()]
+        size = [0 if x is None else int.from_bytes(x[:8], "little") for x in packed]
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": size, "packed": packed},
+                                         schema=_PACKED)
+
+
 def _notices(ids: np.ndarray, doc: np.ndarray, prints: np.ndarray, anchor: np.ndarray | None,
              buckets: int, width: int, earlier_only: bool) -> pa.RecordBatch:
     """Pack one slice's fingerprints by bucket.
@@ -113,12 +140,15 @@ def _notices(ids: np.ndarray, doc: np.ndarray, prints: np.ndarray, anchor: np.nd
         if cuts[b] < cuts[b + 1]:
             add(b, False, owner[cuts[b]:cuts[b + 1]], sent[cuts[b]:cuts[b + 1]])
     if told.any():
-        add(int(value[0] % np.uint64(buckets)), True, doc[told], value[told])
+        lead = np.where(doc == doc[firsts][group], flag, np.uint64(0))
+        add(int(value[0] % np.uint64(buckets)), True, doc[told], (value ^ lead)[told])
     return pa.RecordBatch.from_pydict(rows, schema=_NOTICE)
 
 
 def _answers(table: pa.Table, width: int, earlier_only: bool) -> pa.Table:
-    """Sort one bucket and tell each document which fingerprints others have."""
+    """Sort one bucket and tell each document which fingerprints others have.
+
+    Bit 0 of an answer is 0 for the first document that has the fingerprint."""
     ids, prints, told_ids, told_prints = [], [], [], []
     for answered, docs, counts, packed in zip(*(table.column(c).to_pylist() for c in _NOTICE.names[1:])):
         owner = np.repeat(np.frombuffer(docs, np.int64), np.frombuffer(counts, np.uint32))
@@ -140,6 +170,8 @@ def _answers(table: pa.Table, width: int, earlier_only: bool) -> pa.Table:
             hit &= owner > np.minimum.reduceat(owner, firsts)[group]
         else:
             hit &= np.diff(np.append(firsts, len(key)))[group] > 1
+        lead = owner == np.minimum.reduceat(owner, firsts)[group]
+        key = np.where(lead, key ^ np.uint64(1), key)
         found_ids, found = np.concatenate([found_ids, owner[hit]]), np.concatenate([found, key[hit]])
     order = np.argsort(found_ids, kind="stable")
     found_ids, found = found_ids[order], found[order]
@@ -175,7 +207,10 @@ class _Slice:
     def __init__(self, batch: pa.RecordBatch, search: Search):
         self.batch = batch.take(pa.array(np.argsort(batch.column("doc_id").to_numpy(), kind="stable")))
         self.ids = self.batch.column("doc_id").to_numpy()
-        self.text = TextBytes(self.batch.column("text"))
+        texts = (self.batch.column("text") if "text" in batch.schema.names else
+                 pa.array([None if x is None else _decompress(x) for x in self.batch.column("packed").to_pylist()],
+                          pa.string()))
+        self.text = TextBytes(texts)
         self.units, self.offsets = search.units(self.text)
         self.hashes = Prefix(self.units)
         self.doc = rows_of(self.offsets)
@@ -188,8 +223,10 @@ class _Slice:
         return np.flatnonzero(fits)
 
     def known(self, starts: np.ndarray, prints: np.ndarray, found: list, width: int,
-              earlier_only: bool) -> np.ndarray:
-        """Which windows occur elsewhere: as answered, or in the same document."""
+              earlier_only: bool, led: np.ndarray | None = None) -> np.ndarray:
+        """Which windows occur elsewhere: as answered, or in the same document.
+
+        led: set where an earlier document has the window too."""
         out = np.zeros(len(starts), bool)
         low = (prints | np.uint64(1)) & np.uint64((1 << 8 * width) - 1)
         cuts = np.searchsorted(starts, self.offsets)
@@ -204,7 +241,10 @@ class _Slice:
                 if earlier_only:
                     out[a + first] = False
             if found[i]:
-                out[a:b] |= np.isin(own, np.concatenate([_unpack(x, width) for x in found[i]]))
+                told = np.concatenate([_unpack(x, width) for x in found[i]])
+                out[a:b] |= np.isin(own, told | np.uint64(1))
+                if led is not None:
+                    led[a:b] = np.isin(own, told[told & np.uint64(1) > 0])
         return out
 
 
@@ -217,7 +257,7 @@ def _covered(n: int, starts: np.ndarray, size: int) -> np.ndarray:
 
 
 def repeated(documents: DataFrame, search: Search, digest: Callable[[TextBytes, np.ndarray, np.ndarray], dict],
-             schema: pa.Schema, spark_schema: str, bucket_bytes: int = 24 << 20) -> DataFrame:
+             schema: pa.Schema, spark_schema: str, bucket_bytes: int = 12 << 20) -> DataFrame:
     """Find every repeated stretch and let ``digest`` turn each slice of
     documents, with its mask of repeated units, into result columns.
 
@@ -247,60 +287,86 @@ def repeated(documents: DataFrame, search: Search, digest: Callable[[TextBytes,
         whole = s.starts(search.length)
         return whole[near[whole]]
 
-    plain = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("near", pa.binary()), *schema])
+    def result(s: _Slice, gone: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"doc_id": s.ids, **digest(s.text, gone, s.offsets)},
+                                          schema=pa.schema([("doc_id", pa.int64()), *schema]))
 
     def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             s = _Slice(batch, search)
-            yield _result(s, np.zeros(len(s.doc), bool))
+            yield result(s, np.zeros(len(s.doc), bool))
 
-    def _result(s: _Slice, gone: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"doc_id": s.ids, **digest(s.text, gone, s.offsets)},
-                                          schema=pa.schema([("doc_id", pa.int64()), *schema]))
+    plain = pa.schema([*_PACKED, ("near", pa.binary()), *schema])
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish texts without a candidate; pass the others on, each with its candidates."""
-        for batch in slices(batches):
+        for batch in slices(batches, "size"):
             s = _Slice(batch, search)
-            starts = candidates(s, s.batch.column("found").to_pylist())
-            cuts = np.searchsorted(starts, s.offsets)
-            open_ = cuts[1:] > cuts[:-1]
             mask = np.zeros(len(s.doc), bool)
-            mask[starts] = True
-            near = [np.packbits(mask[a:b]).tobytes() if o else None
-                    for a, b, o in zip(s.offsets, s.offsets[1:], open_)]
+            mask[candidates(s, s.batch.column("found").to_pylist())] = True
+            near = [np.packbits(mask[a:b]).tobytes() if mask[a:b].any() else None
+                    for a, b in zip(s.offsets, s.offsets[1:])]
+            packed = [x if m else None for x, m in zip(s.batch.column("packed").to_pylist(), near)]
             columns = digest(s.text, np.zeros(len(s.doc), bool), s.offsets)
-            text = [t if o else None for t, o in zip(s.batch.column("text").to_pylist(), open_)]
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": s.ids, "text": text, "near": near, **columns}, schema=plain)
+            yield pa.RecordBatch.from_pydict({"doc_id": s.ids, "size": s.batch.column("size"), "packed": packed,
+                                              "near": near, **columns}, schema=plain)
 
     first = _elsewhere(docs.mapInArrow(announce, NOTICE), SCREEN_BYTES, False).checkpoint()
     matched, others = _split(docs, first)
-    rest = others.mapInArrow(unmatched, f"doc_id long, {spark_schema}")
-    screened = (matched.join(first, "doc_id", "left")
-                .mapInArrow(screen, f"doc_id long, text string, near binary, {spark_schema}").checkpoint())
-    left = screened.where("near IS NOT NULL").select("doc_id", "text", "near")
-
-    def windows(s: _Slice) -> np.ndarray:
-        near = [np.unpackbits(np.frombuffer(x, np.uint8), count=n)
-                for x, n in zip(s.batch.column("near").to_pylist(), np.diff(s.offsets))]
-        return np.flatnonzero(np.concatenate([*near, np.zeros(0, np.uint8)]))
-
-    def announce_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            s = _Slice(batch, search)
-            starts = windows(s)
-            prints = s.hashes.spans(starts, starts + search.length)
-            yield _notices(s.ids, s.doc[starts], prints, None, buckets, EXACT_BYTES, search.earlier_only)
+    screened = (matched.mapInArrow(_packed, PACKED).join(first, "doc_id", "left")
+                .mapInArrow(screen, f"{PACKED}, near binary, {spark_schema}").checkpoint())
+    left = screened.where("near IS NOT NULL").select("doc_id", "size", "packed", "near")
+    long = search.length + search.period - 1
+
+    def long_windows(s: _Slice) -> np.ndarray:
+        starts = s.starts(long, search.sampled)
+        return starts[near(s)[starts]]
+
+    def near(s: _Slice) -> np.ndarray:
+        masks = [np.unpackbits(np.frombuffer(x, np.uint8), count=n)
+                 for x, n in zip(s.batch.column("near").to_pylist(), np.diff(s.offsets))]
+        return np.concatenate([*masks, np.zeros(0, np.uint8)]).astype(bool)
+
+    def windows(s: _Slice) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of windows known to repeat, and of those still to compare.
+
+        The first document with a long repeat goes on to compare its windows:
+        others may share just a part of it."""
+        open_ = near(s)
+        sure = np.zeros(len(open_), bool)
+        if search.period:
+            starts = long_windows(s)
+            prints = s.hashes.spans(starts, starts + long)
+            led = np.zeros(len(starts), bool)
+            hit = s.known(starts, prints, s.batch.column("settled").to_pylist(), EXACT_BYTES, search.earlier_only, led)
+            sure = _covered(len(open_), starts[hit], search.period)
+            open_ &= ~_covered(len(open_), starts[led], search.period)
+        return np.flatnonzero(sure), np.flatnonzero(open_)
+
+    def announce_windows(size: int, pick: Callable[[_Slice], np.ndarray]) -> Callable:
+        def notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "size"):
+                s = _Slice(batch, search)
+                starts = pick(s)
+                if len(starts):
+                    yield _notices(s.ids, s.doc[starts], s.hashes.spans(starts, starts + size), None, buckets,
+                                   EXACT_BYTES, search.earlier_only)
+        return notices
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, "size"):
             s = _Slice(batch, search)
-            starts = windows(s)
+            sure, starts = windows(s)
             prints = s.hashes.spans(starts, starts + search.length)
             hit = s.known(starts, prints, s.batch.column("found").to_pylist(), EXACT_BYTES, search.earlier_only)
-            yield _result(s, _covered(len(s.doc), starts[hit], search.length))
-
-    second = _elsewhere(left.mapInArrow(announce_windows, NOTICE), EXACT_BYTES, search.earlier_only)
-    done = screened.where("near IS NULL").select("doc_id", *schema.names)
-    return rest.unionByName(done).unionByName(left.join(second, "doc_id", "left").mapInArrow(finish, f"doc_id long, {spark_schema}"))
+            yield result(s, _covered(len(s.doc), np.concatenate([sure, starts[hit]]), search.length))
+
+    if search.period:
+        settled = _elsewhere(left.mapInArrow(announce_windows(long, long_windows), NOTICE), EXACT_BYTES,
+                             search.earlier_only).withColumnRenamed("found", "settled")
+        left = left.join(settled, "doc_id", "left")
+    second = _elsewhere(left.mapInArrow(announce_windows(search.length, lambda s: windows(s)[1]), NOTICE),
+                        EXACT_BYTES, search.earlier_only)
+    return (others.mapInArrow(unmatched, f"doc_id long, {spark_schema}")
+            .unionByName(screened.where("near IS NULL").select("doc_id", *schema.names))
+            .unionByName(left.join(second, "doc_id", "left").mapInArrow(finish, f"doc_id long, {spark_schema}")))

@@ -58,7 +58,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, digest_only:
 
     search = Search(units=lambda text: (BYTE_VALUES[text.data], text.offsets), length=length,
                     piece=length - PERIOD + 1, sampled=lambda at: in_cover[at % PERIOD],
-                    anchors=lambda at: np.ones(len(at), bool))
+                    anchors=lambda at: np.ones(len(at), bool), period=PERIOD)
     kind = "string" if digest_only else "binary"
     return repeated(documents, search, digest, schema,
                     f"n_bytes long, n_removed long, n_spans long, {last} {kind}")

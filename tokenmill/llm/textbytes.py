@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 #: One random 64-bit value for each byte value.
@@ -108,13 +108,17 @@ def rows_of(offsets: np.ndarray) -> np.ndarray:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text.
+    """Cut batches so that each holds about ``limit`` bytes of text, by the
+    length of ``column`` or, if it holds numbers, by their sum.
 
     A longer text comes alone, and whole.  Memory follows the slice, not the
     batch that Spark happened to make.
     """
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        size = batch.column(column)
+        if not pa.types.is_integer(size.type):
+            size = pc.binary_length(size)
+        size = pc.fill_null(size, 0).to_numpy(zero_copy_only=False)
         if not len(size):
             continue
         total = np.cumsum(size, dtype=np.int64)
