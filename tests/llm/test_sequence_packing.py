@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tokenmill.llm.sequence_packing import cut, fill_windows, pack_documents, tokenize_texts
+from tokenmill.llm.sequence_packing import Encoder, cut, fill_windows, pack_documents, tokenize_texts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -21,7 +21,7 @@ def odd_texts():
 
 def test_same_ids_as_whole_texts():
     tokenizer, texts = Tokenizer.from_file(FILE), odd_texts()
-    ids, offsets = tokenize_texts(pa.array(texts, pa.string()), tokenizer)
+    ids, offsets = tokenize_texts(pa.array(texts, pa.string()), Encoder(tokenizer))
     for text, a, b in zip(texts, offsets, offsets[1:]):
         assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
 

@@ -26,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenmill.llm.textbytes import Prefix, TextBytes, rows_of, slices
+from tokenmill.llm.textbytes import Prefix, TextBytes, mix, rows_of, slices
 
 NOTICE = "bucket int, answered boolean, docs binary, counts binary, prints binary"
-ANSWER = "doc_id long, prints binary"
+ANSWER = "part int, docs binary, counts binary, prints binary"
 _NOTICE = pa.schema([("bucket", pa.int32()), ("answered", pa.bool_()), ("docs", pa.binary()),
                      ("counts", pa.binary()), ("prints", pa.binary())])
-_ANSWER = pa.schema([("doc_id", pa.int64()), ("prints", pa.binary())])
+_ANSWER = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("prints", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -78,12 +78,12 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
     return out.reshape(-1).view(np.uint64)
 
 
-def _compress(text: str) -> bytes:
+def compress(text: str) -> bytes:
     data = text.encode()
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _decompress(packed: bytes) -> str:
+def decompress(packed: bytes) -> str:
     return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).decode()
 
 
@@ -91,10 +91,10 @@ PACKED = "doc_id long, size long, packed binary"
 _PACKED = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts that have to travel do so compressed."""
     for batch in slices(batches):
-        packed = [None if t is None else _compress(t) for t in batch.column("text").to_pylist()]
+        packed = [None if t is None else compress(t) for t in batch.column("text").to_pylist()]
         size = [0 if x is None else int.from_bytes(x[:8], "little") for x in packed]
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": size, "packed": packed},
                                          schema=_PACKED)
@@ -145,7 +145,7 @@ def _notices(ids: np.ndarray, doc: np.ndarray, prints: np.ndarray, anchor: np.nd
     return pa.RecordBatch.from_pydict(rows, schema=_NOTICE)
 
 
-def _answers(table: pa.Table, width: int, earlier_only: bool) -> pa.Table:
+def _answers(table: pa.Table, width: int, earlier_only: bool, parts: int) -> pa.Table:
     """Sort one bucket and tell each document which fingerprints others have.
 
     Bit 0 of an answer is 0 for the first document that has the fingerprint."""
@@ -173,21 +173,42 @@ def _answers(table: pa.Table, width: int, earlier_only: bool) -> pa.Table:
         lead = owner == np.minimum.reduceat(owner, firsts)[group]
         key = np.where(lead, key ^ np.uint64(1), key)
         found_ids, found = np.concatenate([found_ids, owner[hit]]), np.concatenate([found, key[hit]])
-    order = np.argsort(found_ids, kind="stable")
-    found_ids, found = found_ids[order], found[order]
-    docs, at = np.unique(found_ids, return_index=True)
-    cuts = [*at.tolist(), len(found)]
-    packed = [_pack(found[a:b], width) for a, b in zip(cuts, cuts[1:])]
-    return pa.table([pa.array(docs, pa.int64()), pa.array(packed, pa.binary())], schema=_ANSWER)
+    part = (mix(found_ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((found_ids, part))
+    found_ids, found, part = found_ids[order], found[order], part[order]
+    rows = {name: [] for name in _ANSWER.names}
+    for p, a, b in _runs(part):
+        docs, counts = np.unique(found_ids[a:b], return_counts=True)
+        for name, x in zip(rows, (p, docs.tobytes(), counts.astype(np.uint32).tobytes(), _pack(found[a:b], width))):
+            rows[name].append(x)
+    return pa.table(rows, schema=_ANSWER)
+
+
+def _runs(keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value of a sorted array with its bounds."""
+    values, at = np.unique(keys, return_index=True)
+    return zip(values.tolist(), at.tolist(), [*at[1:].tolist(), len(keys)])
+
+
+def _by_document(table: pa.Table, width: int) -> pa.Table:
+    """Bring together what the buckets found for each document."""
+    docs = [np.frombuffer(x, np.int64) for x in table.column("docs").to_pylist()]
+    counts = [np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()]
+    owner = np.repeat(np.concatenate(docs), np.concatenate(counts))
+    order = np.argsort(owner, kind="stable")
+    prints = np.frombuffer(b"".join(table.column("prints").to_pylist()), np.uint8).reshape(-1, width)[order]
+    runs = list(_runs(owner[order]))
+    return pa.table([pa.array([d for d, _, _ in runs], pa.int64()),
+                     pa.array([prints[a:b].tobytes() for _, a, b in runs], pa.binary())], names=["doc_id", "found"])
 
 
-def _elsewhere(notices: DataFrame, width: int, earlier_only: bool) -> DataFrame:
+def _elsewhere(notices: DataFrame, width: int, earlier_only: bool, parts: int) -> DataFrame:
     """One row per document with a fingerprint that occurs elsewhere."""
-    return (notices.groupBy("bucket").applyInArrow(lambda t: _answers(t, width, earlier_only), ANSWER)
-            .groupBy("doc_id").agg(F.collect_list("prints").alias("found")))
+    return (notices.groupBy("bucket").applyInArrow(lambda t: _answers(t, width, earlier_only, parts), ANSWER)
+            .groupBy("part").applyInArrow(lambda t: _by_document(t, width), "doc_id long, found binary"))
 
 
-def _split(docs: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_matched(docs: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents with an answer, and the others.
 
     The test is a set of hashed ids of at most MATCHED_BITS / 64 rows.  It
@@ -208,7 +229,7 @@ class _Slice:
         self.batch = batch.take(pa.array(np.argsort(batch.column("doc_id").to_numpy(), kind="stable")))
         self.ids = self.batch.column("doc_id").to_numpy()
         texts = (self.batch.column("text") if "text" in batch.schema.names else
-                 pa.array([None if x is None else _decompress(x) for x in self.batch.column("packed").to_pylist()],
+                 pa.array([None if x is None else decompress(x) for x in self.batch.column("packed").to_pylist()],
                           pa.string()))
         self.text = TextBytes(texts)
         self.units, self.offsets = search.units(self.text)
@@ -241,7 +262,7 @@ class _Slice:
                 if earlier_only:
                     out[a + first] = False
             if found[i]:
-                told = np.concatenate([_unpack(x, width) for x in found[i]])
+                told = _unpack(found[i], width)
                 out[a:b] |= np.isin(own, told | np.uint64(1))
                 if led is not None:
                     led[a:b] = np.isin(own, told[told & np.uint64(1) > 0])
@@ -311,9 +332,9 @@ def repeated(documents: DataFrame, search: Search, digest: Callable[[TextBytes,
             yield pa.RecordBatch.from_pydict({"doc_id": s.ids, "size": s.batch.column("size"), "packed": packed,
                                               "near": near, **columns}, schema=plain)
 
-    first = _elsewhere(docs.mapInArrow(announce, NOTICE), SCREEN_BYTES, False).checkpoint()
-    matched, others = _split(docs, first)
-    screened = (matched.mapInArrow(_packed, PACKED).join(first, "doc_id", "left")
+    first = _elsewhere(docs.mapInArrow(announce, NOTICE), SCREEN_BYTES, False, buckets).checkpoint()
+    matched, others = split_matched(docs, first)
+    screened = (matched.mapInArrow(packed_texts, PACKED).join(first, "doc_id", "left")
                 .mapInArrow(screen, f"{PACKED}, near binary, {spark_schema}").checkpoint())
     left = screened.where("near IS NOT NULL").select("doc_id", "size", "packed", "near")
     long = search.length + search.period - 1
@@ -363,10 +384,10 @@ def repeated(documents: DataFrame, search: Search, digest: Callable[[TextBytes,
 
     if search.period:
         settled = _elsewhere(left.mapInArrow(announce_windows(long, long_windows), NOTICE), EXACT_BYTES,
-                             search.earlier_only).withColumnRenamed("found", "settled")
+                             search.earlier_only, buckets).withColumnRenamed("found", "settled")
         left = left.join(settled, "doc_id", "left")
     second = _elsewhere(left.mapInArrow(announce_windows(search.length, lambda s: windows(s)[1]), NOTICE),
-                        EXACT_BYTES, search.earlier_only)
+                        EXACT_BYTES, search.earlier_only, buckets)
     return (others.mapInArrow(unmatched, f"doc_id long, {spark_schema}")
             .unionByName(screened.where("near IS NULL").select("doc_id", *schema.names))
             .unionByName(left.join(second, "doc_id", "left").mapInArrow(finish, f"doc_id long, {spark_schema}")))

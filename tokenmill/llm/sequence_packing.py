@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,11 @@ PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str):
+def _encoder(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    return Encoder(Tokenizer.from_str(definition))
 
 
 def _segments(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +51,38 @@ def _segments(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.searchsorted(bounds, text.offsets)
 
 
-def tokenize_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+class Encoder:
+    """Encodes segments, and remembers the ids of those seen lately."""
+
+    LIMIT = 1 << 20
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def places(self, keys: np.ndarray, text: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` the segments with these distinct, sorted keys are."""
+        if len(self.keys) > self.LIMIT:
+            self.clear()
+        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(text(new), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        everything = np.concatenate([self.keys, keys[new]])
+        order = np.argsort(everything)
+        self.keys = everything[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, flat])
+        at = np.searchsorted(self.keys, keys)
+        return self.starts[at], self.sizes[at]
+
+
+def tokenize_texts(texts: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, and the offsets of each text's ids.
 
     Each distinct segment of the texts is encoded once."""
@@ -59,17 +91,14 @@ def tokenize_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     if len(bounds) < 2:
         return np.zeros(0, np.uint32), np.zeros(len(text) + 1, np.int64)
     starts, ends = bounds[:-1], bounds[1:]
-    _, at, segment = np.unique(Prefix(BYTE_VALUES[text.data]).spans(starts, ends), return_index=True,
-                               return_inverse=True)
+    keys, at, segment = np.unique(Prefix(BYTE_VALUES[text.data]).spans(starts, ends), return_index=True,
+                                  return_inverse=True)
     data = text.data.tobytes()
-    encoded = [x.ids for x in tokenizer.encode_batch_fast(
-        [data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())], add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
+    places, sizes = encoder.places(keys, lambda new: [
+        data[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
     size = sizes[segment]
     total = np.concatenate([[0], np.cumsum(size)])
-    source = (np.cumsum(sizes) - sizes)[segment]
-    return flat[np.repeat(source - total[:-1], size) + np.arange(total[-1])], total[first]
+    return encoder.ids[np.repeat(places[segment] - total[:-1], size) + np.arange(total[-1])], total[first]
 
 
 def cut(n: int, window: int, as_filler: bool) -> list[int]:
@@ -149,9 +178,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024
     names = [x.split()[0] for x in piece.split(", ")]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        encoder = _encoder(definition.value)
         for batch in slices(batches, limit=SLICE_BYTES):
-            ids, offsets = tokenize_texts(batch.column("text"), tokenizer)
+            ids, offsets = tokenize_texts(batch.column("text"), encoder)
             rows = {name: [] for name in names}
             bounds = offsets.tolist()
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
