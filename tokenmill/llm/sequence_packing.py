@@ -25,7 +25,6 @@ from tokenmill.llm.textbytes import Prefix, TextBytes, BYTE_VALUES, slices
 GROUP_DOCUMENTS = 5000
 #: The rest of one document in so many is cut into powers of two, to fill gaps.
 FILLER_EVERY = 16
-SLICE_BYTES = 6 << 20
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -54,7 +53,7 @@ def _segments(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
 class Encoder:
     """Encodes segments, and remembers the ids of those seen lately."""
 
-    LIMIT = 1 << 20
+    LIMIT = 1 << 19
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
@@ -179,7 +178,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             ids, offsets = tokenize_texts(batch.column("text"), encoder)
             rows = {name: [] for name in names}
             bounds = offsets.tolist()
