@@ -101,9 +101,9 @@ def test_mc_conversation_format(spark):
                                   "label string, task_type string, dataset_uri string, num_fewshot int, "
                                   "continuation_delimiter string, random_baseline double")
     r = evaluation.mc_conversation_rows(items, tasks).collect()[0]
-    assert r.messages[0].content == ("Multiple Choice question: Which?\n- red=A\n- green=B\n- blue=C\n\n"
-                                     "Respond only with the letter of the correct answer.")
-    assert r.messages[1].content == "B" and r.answer == "B"
+    user, assistant = (m.parts[0].text for m in r.messages)
+    assert user == "Which?\n\nA) red\nB) green\nC) blue\n\nWhich option is right? Give its label."
+    assert assistant == "B" and r.answer == "B"
 
 
 def test_right_pad_pads_to_longest_in_batch(spark):

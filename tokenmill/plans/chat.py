@@ -53,7 +53,12 @@ def parse_lines(chat_lines: DataFrame) -> DataFrame:
     ``_v`` and message array ``_m`` (array<variant>, null if no array)."""
     lines = chat_lines.dropDuplicates(["file", "line_no"])
     lines = lines.withColumn("_line", F.regexp_replace("line", r"(?U)^\s+|\s+$", ""))
-    lines = lines.withColumn("_v", F.try_parse_json("_line"))
+    # The parser stops after the first value.  A line is one JSON value if it
+    # is good both as a field and as the only element of an array.
+    alone = F.expr("try_variant_get(try_parse_json(concat('[', _line, ']')), '$', 'array<variant>')")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("_line"), F.lit("}")))
+    lines = lines.withColumn("_alone", alone).withColumn(
+        "_v", F.when((F.size("_alone") == 1) & field.isNotNull(), F.get("_alone", F.lit(0)))).drop("_alone")
     return lines.withColumn("_m", _messages_variant(F.col("_v")))
 
 
@@ -81,7 +86,7 @@ def classify_lines(chat_lines: DataFrame) -> DataFrame:
     """Every line with ``outcome`` ('ok', 'blank' or a reason code) and,
     for good lines, the canonical ``messages``."""
     p = parse_lines(chat_lines).withColumn("_f", F.expr(_FIELDS))
-    has_sys = F.coalesce(F.expr("_f[0].role = 'system'"), F.lit(False))
+    has_sys = F.coalesce(F.expr("get(_f, 0).role = 'system'"), F.lit(False))
     p = p.withColumn("_body", F.when(has_sys, F.expr("slice(_f, 2, greatest(size(_f) - 1, 0))"))
                      .otherwise(F.col("_f")))
     roles_ok = F.expr("forall(zip_with(_body, sequence(0, size(_body) - 1), (m, i) -> "
@@ -370,3 +375,24 @@ def build_sequence(conversations: DataFrame, gen_items: DataFrame, block: int =
 
 def task_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_sequence(chat_jsonl_ingest(spark, base_dir), read_table(spark, base_dir, "gen_items"))
+
+
+# ---------------------------------------------------------------- single turns
+
+
+def instruction_response_pairs(turns: DataFrame) -> DataFrame:
+    """Each user turn with the assistant turn right after it, both trimmed.
+
+    Pairs with a missing or blank side are left out, and equal rows count
+    once.  Turns that share a number form every combination."""
+    def side(role, name):
+        return turns.where((F.col("role") == role) & F.col("turn").isNotNull()).select(
+            "conv_id", F.col("turn").cast("long").alias("turn"),
+            F.regexp_replace("text", r"(?U)^\s+|\s+$", "").alias(name)).where(F.col(name) != "").distinct()
+
+    replies = side("assistant", "response").withColumn("turn", F.col("turn") - 1)
+    return side("user", "instruction").join(replies, ["conv_id", "turn"])
+
+
+def instruction_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return instruction_response_pairs(spark.read.parquet(f"{base_dir}/conversations.parquet"))

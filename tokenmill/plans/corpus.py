@@ -200,18 +200,16 @@ def corpus_repackage(spark: SparkSession, base_dir: str, seed: int = 42,
 # ---------------------------------------------------------------- languages
 
 
-def lang_shard_plan(corpus: DataFrame, docs_per_shard: int = 500, max_shards: int = 5) -> DataFrame:
-    """First ``docs_per_shard * max_shards`` documents per language by doc_id.
-    The row_number filter is planned as a group limit, so each map task keeps
-    only its own top rows per language before the shuffle (hot languages do
-    not pile up in one task)."""
-    limit = docs_per_shard * max_shards
-    w = Window.partitionBy("lang").orderBy("doc_id")
-    ranked = (corpus.where(F.col("lang").isNotNull()).select("lang", "doc_id")
-              .withColumn("n", F.row_number().over(w)).where(F.col("n") <= limit))
-    return ranked.select(
-        "lang", F.floor((F.col("n") - 1) / docs_per_shard).cast("int").alias("shard_no"),
-        "doc_id", ((F.col("n") - 1) % docs_per_shard).cast("int").alias("pos"))
+def lang_shard_plan(corpus: DataFrame, docs_per_shard: int = 500, max_shards: int | None = 5) -> DataFrame:
+    """Documents of each language in doc_id order, in shards of
+    ``docs_per_shard``; the first ``max_shards`` of them, or all.  Positions
+    are counted by blocks of doc_id, so no task orders a whole language."""
+    ranked = dense_positions(corpus.where(F.col("lang").isNotNull()).select("lang", "doc_id"), ["doc_id"],
+                             F.floor(F.col("doc_id") / 100_000), ["lang"], out="n")
+    if max_shards is not None:
+        ranked = ranked.where(F.col("n") < docs_per_shard * max_shards)
+    return ranked.select("lang", F.floor(F.col("n") / docs_per_shard).cast("int").alias("shard_no"),
+                         "doc_id", (F.col("n") % docs_per_shard).cast("int").alias("pos"))
 
 
 def lang_shards(spark: SparkSession, base_dir: str, docs_per_shard: int = 500,
@@ -287,9 +285,10 @@ def build_mix_plan(lang_plan: DataFrame, english: str = "en") -> DataFrame:
                       "lang", F.col("shard_no").cast("int").alias("shard_no"), "split")
 
 
-def mix_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+def mix_plan(spark: SparkSession, base_dir: str, docs_per_shard: int = 50) -> DataFrame:
+    """The mixture over all shards of every language."""
     corpus, _ = ingest_corpus(read_table(spark, base_dir, "web_docs"))
-    return build_mix_plan(lang_shard_plan(corpus))
+    return build_mix_plan(lang_shard_plan(corpus, docs_per_shard, max_shards=None))
 
 
 # ---------------------------------------------------------------- tokenizer texts

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenmill.functions.text import md5_key, rstrip_ws, strip_ws
@@ -200,7 +200,7 @@ def token_spans(prompts: DataFrame, items: DataFrame, tasks: DataFrame, vocab: V
     with_len = rev.withColumn("prefix_len", F.expr(_PREFIX_LEN)) \
         .withColumn("suffix_len", F.expr(_PREFIX_LEN.replace("opts", "ropts")))
     opts = with_len.select("item_id", "task_type", "prefix_len", "suffix_len",
-                           F.expr("element_at(opts, 2).ids").alias("without"),
+                           F.expr("try_element_at(opts, 2).ids").alias("without"),
                            F.explode("opts").alias("o"))
     n = F.size("o.ids")
     start = (F.when(F.col("task_type") == "multiple_choice", F.col("prefix_len"))
@@ -305,31 +305,36 @@ def core_eval(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Option letters, in order; the n-th option of an item gets the n-th letter.
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-MC_INSTRUCTION = "Respond only with the letter of the correct answer."
+ANSWER_REQUEST = "Which option is right? Give its label."
+
+
+def option_label(k: Column) -> Column:
+    """A to Z, then AA, AB and so on."""
+    last = F.substring(F.lit(LETTERS), (k % 26 + 1).cast("int"), 1)
+    return F.when(k < 26, last).otherwise(F.concat(F.substring(F.lit(LETTERS), F.floor(k / 26).cast("int"), 1), last))
 
 
 def mc_conversation_rows(items: DataFrame, tasks: DataFrame) -> DataFrame:
     """Valid multiple-choice items as two-message conversations.
 
-    The user turn is ``Multiple Choice question: <query>``, one line
-    ``- <choice>=<letter>`` per option (the letter after the option, no
-    space before it, so the prompt holds the same token the answer is), a
-    blank line and the instruction; the assistant turn is the gold letter.
-    Items with more options than letters, or a null option, are left out.
+    The user turn holds the query, the options, each on a line after its
+    label, and a request for the label; the assistant turn is the gold label.
+    A missing option has an empty text.  Messages have the parts that the
+    conversation renderer reads.
     """
-    mc = valid_items(items, tasks).where(
-        (F.col("task_type") == "multiple_choice") & (F.size("choices") <= len(LETTERS))
-        & F.forall("choices", lambda c: c.isNotNull()))
-    letters = F.transform(F.sequence(F.lit(0), F.size("choices") - 1),
-                          lambda k: F.substring(F.lit(LETTERS), k + 1, 1))
+    mc = valid_items(items, tasks).where(F.col("task_type") == "multiple_choice")
+    letters = F.transform(F.sequence(F.lit(0), F.size("choices") - 1), option_label)
     mc = mc.withColumn("letters", letters)
     lines = F.array_join(F.zip_with("choices", "letters",
-                                    lambda c, l: F.concat(F.lit("- "), c, F.lit("="), l, F.lit("\n"))), "")
-    user = F.concat(F.lit("Multiple Choice question: "), F.col("query"), F.lit("\n"), lines,
-                    F.lit("\n" + MC_INSTRUCTION))
+                                    lambda c, l: F.concat(l, F.lit(") "), F.coalesce(c, F.lit("")))), "\n")
+    user = F.concat_ws("\n\n", "query", lines, F.lit(ANSWER_REQUEST))
     answer = F.element_at("letters", F.col("gold") + 1)
-    messages = F.array(F.struct(F.lit("user").alias("role"), user.alias("content")),
-                       F.struct(F.lit("assistant").alias("role"), answer.alias("content")))
+
+    def message(role, text):
+        part = F.struct(F.lit("text").alias("type"), text.alias("text"))
+        return F.struct(F.lit(role).alias("role"), F.array(part).alias("parts"))
+
+    messages = F.array(message("user", user), message("assistant", answer))
     return mc.select("item_id", "task", "letters", messages.alias("messages"), answer.alias("answer"))
 
 
@@ -490,17 +495,18 @@ SELECT model, 'CORE', sum(n_items)::BIGINT, NULL::DOUBLE, avg(centered) FROM c G
 MC_CONVERSATIONS_SQL = f"""
 WITH bad AS ({MC_INTEGRITY_SQL}),
      mc AS (SELECT i.item_id, i.task, i.query, i.choices, i.gold,
-                   list_transform(range(len(i.choices)), lambda k: substr('{LETTERS}', k + 1, 1)) AS letters
+                   list_transform(range(len(i.choices)), lambda k: CASE WHEN k >= 26
+                       THEN substr('{LETTERS}', k // 26, 1) ELSE '' END || substr('{LETTERS}', k % 26 + 1, 1)) AS letters
             FROM eval_items i JOIN eval_tasks t ON t.label = i.task
-            WHERE t.task_type = 'multiple_choice' AND i.item_id NOT IN (SELECT item_id FROM bad)
-              AND len(i.choices) <= {len(LETTERS)} AND list_bool_and(list_transform(i.choices, lambda c: c IS NOT NULL))),
+            WHERE t.task_type = 'multiple_choice' AND i.item_id NOT IN (SELECT item_id FROM bad)),
      r AS (SELECT item_id, task, letters, letters[gold + 1] AS answer,
-                  'Multiple Choice question: ' || query || chr(10)
+                  query || chr(10) || chr(10)
                   || array_to_string(list_transform(range(len(choices)),
-                         lambda k: '- ' || choices[k + 1] || '=' || letters[k + 1] || chr(10)), '')
-                  || chr(10) || '{MC_INSTRUCTION}' AS user_text
+                         lambda k: letters[k + 1] || ') ' || coalesce(choices[k + 1], '')), chr(10))
+                  || chr(10) || chr(10) || '{ANSWER_REQUEST}' AS user_text
            FROM mc)
 SELECT item_id, task, letters,
-       [{{'role': 'user', 'content': user_text}}, {{'role': 'assistant', 'content': answer}}] AS messages, answer
+       [{{'role': 'user', 'parts': [{{'type': 'text', 'text': user_text}}]}},
+        {{'role': 'assistant', 'parts': [{{'type': 'text', 'text': answer}}]}}] AS messages, answer
 FROM r
 """

@@ -319,63 +319,49 @@ def simple_spelling(spark: SparkSession, base_dir: str) -> DataFrame:
     return spelling_rows(corpus_words(corpus))
 
 
-# Question templates of the letter-counting exercise ({letter}, {word}).
-COUNT_TEMPLATES = [
-    "How many {letter} are in the word {word}",
-    "How many times does the letter {letter} appear in {word}",
-    "Count the {letter} in {word}",
-    "In the word {word}, how many {letter} are there",
-    "What is the number of {letter} in {word}",
+# Questions of the letter-counting exercise.
+COUNT_QUESTIONS = [
+    "{word}: how often is {letter} used?",
+    "Tell me the count of {letter} for this word: {word}",
+    "Go through {word} and total every {letter}.",
+    "If I delete each {letter} from {word}, how many characters disappear?",
 ]
 
 
 def letter_count_exercises(words: DataFrame, seed: int = 42) -> DataFrame:
-    """One letter-counting conversation per word.  Seeded choices come from
-    MD5(seed|word): the letter (from the word 90 % of the time, else any
-    a-z), the template, lower-casing, quoting and a question mark.  The
-    answer spells the word, counts step by step, checks with a calculator
-    call and ends with '#### n'."""
-    h = md5_key(seed, "word")
-
-    def u(i):  # a uniform number in [0, 1) from 8 hex digits of the key
-        return F.conv(F.substring(h, 1 + 8 * i, 8), 16, 10).cast("double") / 4294967296.0
-
-    n = F.length("word")
-    letter = F.when(u(0) < 0.9, F.substring("word", (F.floor(u(1) * n) + 1).cast("int"), 1)) \
-        .otherwise(F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), (F.floor(u(1) * 26) + 1).cast("int"), 1))
-    df = words.withColumn("letter", letter)
-    df = df.withColumn("letter_count", (n - F.length(F.regexp_replace("word", F.col("letter"), ""))).cast("int"))
-    templates = F.array(*[F.lit(t) for t in COUNT_TEMPLATES])
-    tpl = F.element_at(templates, (F.floor(u(2) * len(COUNT_TEMPLATES)) + 1).cast("int"))
-    tpl = F.when(u(3) < 0.3, F.lower(tpl)).otherwise(tpl)
-    quotes = F.array(F.lit(""), F.lit("'"), F.lit('"'))
-    lq = F.element_at(quotes, (F.floor(u(3) * 997 % 3) + 1).cast("int"))
-    wq = F.element_at(quotes, (F.floor(u(2) * 991 % 3) + 1).cast("int"))
-    q = F.replace(F.replace(tpl, F.lit("{letter}"), F.concat(lq, "letter", lq)),
-                  F.lit("{word}"), F.concat(wq, "word", wq))
-    q = F.when(u(0) * 7 % 1 < 0.5, F.concat(q, F.lit("?"))).otherwise(q)
-    steps = F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: F.when(
-        F.substring("word", i, 1) == F.col("letter"),
-        F.format_string("%d:%s hit! count=%d", i, F.substring("word", i, 1),
-                        i - F.length(F.regexp_replace(F.substring("word", 1, i), F.col("letter"), ""))))
-        .otherwise(F.format_string("%d:%s", i, F.substring("word", i, 1)))), "\n")
-    manual = F.concat(
-        F.format_string("We are asked to find the number '%s' in the word '%s'. "
-                        "Let me try a manual approach first.\n\nFirst spell the word out:\n", "letter", "word"),
-        F.col("word"), F.lit(":"), F.array_join(F.split("word", ""), ","),
-        F.format_string("\n\nThen count the occurrences of '%s':\n", "letter"), steps,
-        F.format_string("\n\nThis gives us %d.", "letter_count"))
-
-    def part(t, text):
-        return F.struct(F.lit(t).alias("type"), text.alias("text"))
-
-    parts = F.array(part("text", manual),
-                    part("text", F.lit("\n\nLet me double check this using Python:\n\n")),
-                    part("python", F.format_string("'%s'.count('%s')", "word", "letter")),
-                    part("python_output", F.col("letter_count").cast("string")),
-                    part("text", F.format_string("\n\nPython gives us %d.\n\nMy final answer is:\n\n#### %d",
-                                                 "letter_count", "letter_count")))
-    messages = F.array(F.struct(F.lit("user").alias("role"), F.array(part("text", q)).alias("parts")),
+    """One letter-counting conversation per word.
+
+    A seeded hash picks the question and the letter: one of the word's own,
+    or, as one choice among them, the first letter of the alphabet that it
+    lacks.  The answer keeps a running total over the letters, has a
+    calculator confirm it and ends with '#### n'."""
+    alphabet = F.split(F.lit("abcdefghijklmnopqrstuvwxyz"), "")
+    own = F.array_distinct(F.split("word", ""))
+    choices = F.concat(own, F.slice(F.array_except(alphabet, own), 1, 1))
+
+    def pick(options, salt):
+        return F.element_at(options, (F.pmod(F.xxhash64("word", F.lit(seed), F.lit(salt)), F.size(options)) + 1).cast("int"))
+
+    df = words.withColumn("letter", pick(choices, "letter"))
+    hits = F.filter(F.split("word", ""), lambda c: c == F.col("letter"))
+    df = df.withColumn("letter_count", F.size(hits))
+    question = pick(F.array(*map(F.lit, COUNT_QUESTIONS)), "question")
+    question = F.replace(F.replace(question, F.lit("{letter}"), F.col("letter")), F.lit("{word}"), F.col("word"))
+    totals = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.concat_ws(
+        " ", F.substring("word", i, 1), F.lit("->"),
+        F.size(F.filter(F.split(F.substring("word", F.lit(1), i), ""), lambda c: c == F.col("letter"))).cast("string")))
+
+    def part(kind, *text):
+        return F.struct(F.lit(kind).alias("type"), F.concat(*text).alias("text"))
+
+    count = F.col("letter_count").cast("string")
+    parts = F.array(
+        part("text", F.lit("Running total of "), "letter", F.lit(":\n"), F.array_join(totals, "\n")),
+        part("text", F.lit("\nThe calculator should agree: ")),
+        part("python", F.lit("'"), "word", F.lit("'.count('"), "letter", F.lit("')")),
+        part("python_output", count),
+        part("text", F.lit("\n#### "), count))
+    messages = F.array(F.struct(F.lit("user").alias("role"), F.array(part("text", question)).alias("parts")),
                        F.struct(F.lit("assistant").alias("role"), parts.alias("parts")))
     return df.select("word", "letter", "letter_count", messages.cast(MESSAGES).alias("messages"))
 

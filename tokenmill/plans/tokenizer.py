@@ -223,16 +223,19 @@ def tokenizer_compare(spark: SparkSession, base_dir: str, reference_size: int =
 def bits_per_byte_table(losses: DataFrame, lengths: DataFrame) -> DataFrame:
     """Per (model, step, split): nats over targets that stand for bytes,
     divided by ln 2 times their byte count; +inf when no byte is counted.
-    The token-length table has the fixed size of the vocabulary and is
-    broadcast; repeated loss rows collapse first."""
-    rows = losses.where((F.col("target_id") != -1) & F.col("nats").isNotNull()) \
-        .dropDuplicates(["model", "step", "seq_id", "pos"])
-    j = rows.join(F.broadcast(lengths.select(F.col("token_id").alias("target_id"), "n_bytes")),
-                  "target_id", "left").withColumn("n_bytes", F.coalesce("n_bytes", F.lit(0)))
-    g = j.groupBy("model", "step", "split").agg(
+    Repeated loss rows count once."""
+    return finish_bpb(loss_totals(losses.dropDuplicates(["model", "step", "seq_id", "pos"]), lengths))
+
+
+def loss_totals(rows: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Nats and bytes per (model, step, split).  Ignored targets and missing
+    losses add nothing, but their group stays."""
+    j = rows.join(lengths.select(F.col("token_id").alias("target_id"), "n_bytes"), "target_id", "left") \
+        .withColumn("n_bytes", F.when((F.col("target_id") != -1) & F.col("nats").isNotNull(),
+                                      F.coalesce("n_bytes", F.lit(0))).otherwise(F.lit(0)))
+    return j.groupBy("model", "step", "split").agg(
         F.coalesce(F.sum(F.when(F.col("n_bytes") > 0, F.col("nats"))), F.lit(0.0)).alias("total_nats"),
         F.sum("n_bytes").cast("long").alias("total_bytes"))
-    return finish_bpb(g)
 
 
 def finish_bpb(g: DataFrame) -> DataFrame:
