@@ -78,7 +78,8 @@ def _confirm(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Compare the documents of a group with its centre on their full sets."""
     ids = table.column("doc_id").to_numpy()
     centre = table.column("centre")[0].as_py()
-    sets = shingle_sets(pa.array([decompress(x) for x in table.column("packed").to_pylist()]), words)
+    sets = [s for part in slices(iter(table.combine_chunks().to_batches()), "size")
+            for s in shingle_sets(pa.array([decompress(x) for x in part.column("packed").to_pylist()]), words)]
     own = sets[int(np.flatnonzero(ids == centre)[0])]
     near = []
     for doc_id, other in zip(ids.tolist(), sets):
@@ -137,7 +138,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     heads = salts.select(F.col("centre").alias("doc_id"), "centre",
                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
     wanted = members.union(heads)
-    texts = split_matched(docs, wanted)[0].mapInArrow(packed_texts, PACKED).select("doc_id", "packed")
+    texts = split_matched(docs, wanted)[0].mapInArrow(packed_texts, PACKED)
     links = (texts.join(wanted, "doc_id").groupBy("centre", "salt")
              .applyInArrow(lambda t: _confirm(t, words, percent), "a long, b long"))
     labels = connected(links)
