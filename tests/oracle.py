@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ["web_docs", "token_seqs", "vocab", "target_losses", "chat_lines", "eval_tasks", "eval_items",
-          "choice_losses", "gen_items", "gen_samples", "train_steps", "sweep_runs", "exam_items", "letter_logits"]
+          "choice_losses", "gen_items", "gen_samples", "train_steps", "sweep_runs", "exam_items", "letter_logits",
+          "run_files"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -160,6 +160,39 @@ def score_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_scores(scores, fit_on_mean(calibration_frame(scores, tasks)))
 
 
+def estimate_scores(scores: DataFrame, tasks: DataFrame, alpha: float = 0.01) -> DataFrame:
+    """CORE estimates for models that were scored on all feature tasks but
+    not on the whole benchmark: the mean of the line on the features' mean and
+    of the ridge fit, both calibrated on the fully measured models."""
+    labels = tasks.select(F.col("label").alias("task"), (F.col("task_type") == "multiple_choice").alias("_feature"))
+    n_tasks, n_features = labels.agg(F.count("*"), F.count_if("_feature")).first()
+    x = F.when(F.col("_feature"), F.col("centered"))
+    models = scores.join(labels, "task").groupBy("model").agg(
+        F.count("*").alias("_n"), F.count(x).alias("_k"), F.avg(x).alias("mean_centered"))
+    measured = models.where(F.col("_n") == n_tasks).select("model")
+    frame = calibration_frame(scores.join(measured, "model", "left_semi"), tasks).checkpoint()
+    line = frame.groupBy("model").agg(F.avg("x").alias("x"), F.first("y").alias("y")).agg(
+        F.regr_slope("y", "x").alias("_slope"), F.regr_intercept("y", "x").alias("_intercept"),
+        F.count("*").alias("n_measured"), (F.min("x") < F.max("x")).alias("_varies"))
+    ridge = ridge_fits(frame, (alpha,)).select(
+        "intercept", F.explode(F.arrays_zip("tasks", "weights")).alias("w")).select(
+        "intercept", F.col("w.tasks").alias("task"), F.col("w.weights").alias("weight"))
+    others = models.where((F.col("_n") < n_tasks) & (F.col("_k") == n_features)).select("model", "mean_centered")
+    fitted = scores.join(ridge, "task").groupBy("model").agg(
+        (F.sum(F.col("weight") * F.col("centered")) + F.first("intercept")).alias("_ridge"))
+    known = F.col("_varies")  # null or false with fewer than two different models
+    return (others.join(fitted, "model", "left").crossJoin(line)  # one row
+            .select("model", "mean_centered",
+                    F.when(known, F.col("_slope") * F.col("mean_centered") + F.col("_intercept")).alias("simple"),
+                    F.when(known, F.col("_ridge")).alias("ridge"), "n_measured")
+            .select("model", "mean_centered", "simple", "ridge",
+                    ((F.col("simple") + F.col("ridge")) / 2).alias("estimate"), "n_measured"))
+
+
+def score_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimate_scores(benchmark_scores(spark, base_dir), read_table(spark, base_dir, "eval_tasks"))
+
+
 # ---------------------------------------------------------------- stages
 
 # Training stages in pipeline order; a model is named <size>-<stage>.

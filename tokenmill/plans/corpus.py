@@ -20,25 +20,24 @@ from tokenmill.sources.tables import read_table
 
 
 def unique_docs(web_docs: DataFrame) -> DataFrame:
-    """One row per doc_id: rows sharing a doc_id are exported copies."""
-    return web_docs.dropDuplicates(["doc_id"])
+    """One row per doc_id: rows sharing a doc_id are exported copies.
 
-
-def classify_docs(web_docs: DataFrame) -> DataFrame:
-    """Unique documents with ``reason``: null when the text is usable."""
-    return unique_docs(web_docs).withColumn(
-        "reason",
-        F.when(F.col("text").isNull(), "null_text")
-        .when(F.col("text") == "", "empty_text")
-        .when(is_blank("text"), "blank_text"))
+    ``reason`` (null when the text is usable) and ``n_chars`` are taken from
+    the text before copies are removed, so a job that needs only these never
+    shuffles the texts themselves."""
+    reason = (F.when(F.col("text").isNull(), "null_text")
+              .when(F.col("text") == "", "empty_text")
+              .when(is_blank("text"), "blank_text"))
+    return (web_docs.withColumn("reason", reason).withColumn("n_chars", F.length("text").cast("int"))
+            .dropDuplicates(["doc_id"]))
 
 
 def ingest_corpus(web_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the crawl export into (corpus, quarantine)."""
-    c = classify_docs(web_docs)
+    c = unique_docs(web_docs)
     corpus = c.where(F.col("reason").isNull()).select(
         "doc_id", "shard", "row_idx", "host", "url", F.lower("lang").alias("lang"),
-        "fetched_at", "text", F.length("text").cast("int").alias("n_chars"))
+        "fetched_at", "text", "n_chars")
     quarantine = c.where(F.col("reason").isNotNull()).select(
         "doc_id", "shard", "row_idx", "host", "url", "lang", "fetched_at", "reason")
     return corpus, quarantine
@@ -46,8 +45,9 @@ def ingest_corpus(web_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_corpus(corpus: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
     """Write the corpus partitioned by language and the quarantine beside it.
-    A rerun overwrites both, so no document is written twice."""
-    (corpus.repartition("lang").write.mode("overwrite").partitionBy("lang")
+    A rerun overwrites both, so no document is written twice.  Adaptive
+    execution splits a large language over several tasks."""
+    (corpus.hint("rebalance", "lang").write.mode("overwrite").partitionBy("lang")
      .option("compression", "zstd").parquet(os.path.join(out_dir, "corpus")))
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
 
@@ -64,7 +64,7 @@ def build_shard_manifest(web_docs: DataFrame) -> DataFrame:
     """One row per shard, numbered in byte order of names; last = val."""
     per_shard = (unique_docs(web_docs).groupBy("shard")
                  .agg(F.count(F.lit(1)).alias("n_docs"),
-                      F.coalesce(F.sum(F.length("text")), F.lit(0)).cast("long").alias("n_chars")))
+                      F.coalesce(F.sum("n_chars"), F.lit(0)).cast("long").alias("n_chars")))
     # One row per shard: ordering the shard list as a whole is cheap.
     order = Window.orderBy("shard")
     numbered = per_shard.withColumn("shard_idx", (F.row_number().over(order) - 1).cast("int"))
@@ -120,7 +120,7 @@ def epoch_expand(spark: SparkSession, base_dir: str, epochs: int = 2, sub_batch:
     """Each training document once per epoch with its row-group position and
     tokenizer sub-batch."""
     docs = with_scan_position(read_table(spark, base_dir, "web_docs"), 1, group_size)
-    docs = docs.where((F.col("split") == "train") & F.col("text").isNotNull() & ~is_blank("text"))
+    docs = docs.where((F.col("split") == "train") & F.col("reason").isNull())
     grp = Window.partitionBy("shard_idx", "rg_idx").orderBy("row_idx", "doc_id")
     docs = docs.withColumn("pos_in_group", (F.row_number().over(grp) - 1).cast("int"))
     return docs.select(
@@ -197,6 +197,22 @@ def corpus_repackage(spark: SparkSession, base_dir: str, seed: int = 42,
     return repackage_plan(corpus, seed, char_budget)
 
 
+def long_enough(documents: DataFrame, min_chars: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Split documents into (kept, rejected) by the length of their text;
+    white space counts, and a null text is rejected."""
+    sized = documents.withColumn("n_chars", F.length("text").cast("int"))
+    keep = F.coalesce(F.col("n_chars") >= min_chars, F.lit(False))
+    return sized.where(keep), sized.where(~keep)
+
+
+def collection_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A second collection cut into shards like the crawled corpus, without
+    documents too short to learn from.  Documents after the last closed shard
+    have no shard; write_repackaged() writes the others with their texts."""
+    kept, _ = long_enough(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return kept.select("doc_id", "n_chars").join(repackage_plan(kept), "doc_id", "left")
+
+
 # ---------------------------------------------------------------- languages
 
 
@@ -294,16 +310,17 @@ def mix_plan(spark: SparkSession, base_dir: str, docs_per_shard: int = 50) -> Da
 # ---------------------------------------------------------------- tokenizer texts
 
 
-def budgeted_texts(web_docs: DataFrame, doc_cap: int = 10_000, max_chars: int = 5_000_000,
-                   inclusive: bool = True) -> DataFrame:
-    """Training-split texts in corpus order, each cut to ``doc_cap`` code
-    points, kept while the capped total before them is <= ``max_chars``
-    (``inclusive``) or < it.  The running total is blocked by shard."""
+def budgeted_docs(web_docs: DataFrame, doc_cap: int = 10_000, max_chars: int = 5_000_000,
+                  inclusive: bool = True) -> DataFrame:
+    """Training-split documents in corpus order, each counted with at most
+    ``doc_cap`` code points, kept while the total before them is <=
+    ``max_chars`` (``inclusive``) or < it.  The running total is blocked by
+    shard; only lengths take part, no texts."""
     corpus, _ = ingest_corpus(web_docs)
     manifest = build_shard_manifest(web_docs).select("shard", "shard_idx", "split")
     docs = corpus.join(manifest, "shard").where(F.col("split") == "train")
-    docs = docs.withColumn("capped_text", F.substring("text", 1, doc_cap)) \
-        .withColumn("capped_chars", F.least(F.col("n_chars"), F.lit(doc_cap)).cast("int"))
+    docs = docs.select("doc_id", "shard", "shard_idx", "row_idx",
+                       F.least(F.col("n_chars"), F.lit(doc_cap)).cast("int").alias("capped_chars"))
     docs = running_aggregate(docs, F.col("capped_chars").cast("long"), "sum",
                              ["row_idx", "doc_id"], F.col("shard_idx"), out="running_total")
     before = F.col("running_total") - F.col("capped_chars")
@@ -311,9 +328,23 @@ def budgeted_texts(web_docs: DataFrame, doc_cap: int = 10_000, max_chars: int =
     return docs.where(keep)
 
 
+def budgeted_texts(web_docs: DataFrame, doc_cap: int = 10_000, max_chars: int = 5_000_000,
+                   inclusive: bool = True) -> DataFrame:
+    """The texts of budgeted_docs(), cut to ``doc_cap`` code points.
+
+    The documents are the first ones in shard order, so only the shards up to
+    the last of them are read for their texts."""
+    scratch_root(web_docs.sparkSession)
+    chosen = budgeted_docs(web_docs, doc_cap, max_chars, inclusive).select("doc_id", "shard").checkpoint()
+    last = chosen.agg(F.max("shard")).first()[0]
+    texts = web_docs.where(F.col("shard") <= F.lit(last)).select(
+        "doc_id", F.substring("text", 1, doc_cap).alias("capped_text"))
+    return texts.join(chosen.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def tokenizer_char_budget(spark: SparkSession, base_dir: str, doc_cap: int = 10_000,
                           max_chars: int = 5_000_000) -> DataFrame:
-    docs = budgeted_texts(read_table(spark, base_dir, "web_docs"), doc_cap, max_chars)
+    docs = budgeted_docs(read_table(spark, base_dir, "web_docs"), doc_cap, max_chars)
     return docs.select("doc_id", "capped_chars", F.col("running_total").cast("long"))
 
 

@@ -66,11 +66,11 @@ def seeded_rank(df: DataFrame, seed: int, key_col: str, group_col: str, out: str
 
 
 def capped_sample(items: DataFrame, n: int = 100, seed: int = 1337) -> DataFrame:
-    """At most ``n`` items per task in a fixed-seed random order.  The rank
-    filter is planned as a per-task group limit applied before the shuffle."""
+    """At most ``n`` items per task in a fixed-seed random order.  Spark
+    applies the limit before the shuffle too, so no task gets a whole benchmark."""
     w = Window.partitionBy("task").orderBy(md5_key(seed, "item_id"), "item_id")
-    return (items.select("task", "item_id").withColumn("rank", F.row_number().over(w) - 1)
-            .where(F.col("rank") < n).withColumn("rank", F.col("rank").cast("int")))
+    return (items.select("task", "item_id").withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= n).withColumn("rank", F.col("rank") - 1))
 
 
 def capped_subsample(spark: SparkSession, base_dir: str, n: int = 100, seed: int = 1337) -> DataFrame:

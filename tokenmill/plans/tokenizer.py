@@ -114,10 +114,11 @@ def write_detokenized(docs: DataFrame, out_dir: str) -> None:
 
 
 def roundtrip_failures(corpus: DataFrame, vocab: VocabHandle) -> DataFrame:
-    enc = encode_corpus(corpus, vocab).select("doc_id", F.slice("ids", 2, F.size("ids")).alias("body"))
-    dec = decode_ids(enc, vocab, "body", keep=("doc_id",), out="decoded")
-    j = dec.join(corpus.select("doc_id", "text", "n_chars"), "doc_id")
-    return j.where(~F.col("decoded").eqNullSafe(F.col("text"))).select("doc_id", "n_chars")
+    """Documents that encoding and decoding change.  The text rides along
+    through both, so it isn't joined back."""
+    kept = ("doc_id", "n_chars", "text")
+    dec = decode_ids(encode_texts(corpus, vocab, "text", keep=kept), vocab, "ids", keep=kept, out="decoded")
+    return dec.where(~F.col("decoded").eqNullSafe(F.col("text"))).select("doc_id", "n_chars")
 
 
 def roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def recover_merges(vocab: DataFrame) -> DataFrame:
                        F.expr("substring(token_bytes, k + 1)").alias("rb"))
     left = lookup.select(F.col("token_bytes").alias("lb"), F.col("id").alias("left_id"))
     right = lookup.select(F.col("token_bytes").alias("rb"), F.col("id").alias("right_id"))
-    j = cand.join(F.broadcast(left), "lb").join(F.broadcast(right), "rb")
+    j = cand.join(left, "lb").join(right, "rb")
     j = j.where((F.col("left_id") < F.col("token_id")) & (F.col("right_id") < F.col("token_id")))
     best = F.min_by(F.struct("left_id", "right_id"), F.struct(F.greatest("left_id", "right_id"), "k"))
     return j.groupBy("token_id").agg(best.alias("b")).select("token_id", "b.left_id", "b.right_id")

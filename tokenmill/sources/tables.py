@@ -50,6 +50,10 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("params_scalars", L), ("params_total", L),
                           ("num_iterations", L), ("tokens_trained", L), ("val_bpb", D),
                           ("core_score", D), ("train_time_sec", D)),
+    "exam_items": _schema(("item_id", L), ("task", S), ("subject", S), ("question", S),
+                          ("letters", T.ArrayType(S)), ("choices", T.ArrayType(S)), ("answer", S)),
+    "letter_logits": _schema(("model", S), ("step", I), ("item_id", L), ("letter", S), ("logit", D)),
+    "run_files": _schema(("run_id", L), ("file", S), ("line_no", I), ("line", S)),
 }
 
 
