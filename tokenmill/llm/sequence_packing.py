@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +25,7 @@ from tokenmill.llm.textbytes import Prefix, TextBytes, BYTE_VALUES, slices
 GROUP_DOCUMENTS = 5000
 #: The rest of one document in so many is cut into powers of two, to fill gaps.
 FILLER_EVERY = 16
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -44,12 +45,19 @@ def _segments(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
     may end in a wide white-space character isn't cut off.
     """
     _, ends, _ = text.words()
-    last, lead = text.data[ends - 1], text.data[np.maximum(ends - 2, 0)]
-    ends = ends[(last < 0x80) | ((lead >= 0xC3) & (lead < 0xE0))]
-    bounds = np.unique(np.concatenate([ends, text.offsets]))
+    edge = np.zeros(len(text.data) + 1, bool)
+    edge[ends[_ends_clearly(text.data, ends)]] = True
+    edge[text.offsets] = True
+    bounds = np.flatnonzero(edge)
     return bounds, np.searchsorted(bounds, text.offsets)
 
 
+def _ends_clearly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each end can't be wide white space."""
+    last, lead = data[ends - 1], data[np.maximum(ends - 2, 0)]
+    return (last < 0x80) | ((lead >= 0xC3) & (lead < 0xE0))
+
+
 class Encoder:
     """Encodes segments, and remembers the ids of those seen lately."""
 
@@ -57,20 +65,49 @@ class Encoder:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        # A byte-level token has one character for each of its bytes.
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.clear()
 
     def clear(self) -> None:
         self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def places(self, keys: np.ndarray, text: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
+
+    def encode_joined(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for segments that keep their tokens when joined: one call
+        for all is faster, and the widths of the tokens tell where each ends."""
+        ids, _ = self.encode([b"".join(segments).decode()])
+        token_ends = np.cumsum(self.widths[ids])
+        ends = np.cumsum(np.fromiter(map(len, segments), np.int64, len(segments)))
+        last = np.searchsorted(token_ends, ends)
+        if len(ids) and last[-1] == len(ids) - 1 and np.array_equal(token_ends[last], ends):
+            return ids, np.diff(last, prepend=-1)
+        return self.encode([x.decode() for x in segments])
+
+    def places(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray,
+               ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``ids`` the segments with these distinct, sorted keys are."""
         if len(self.keys) > self.LIMIT:
             self.clear()
-        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(text(new), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = np.flatnonzero(self.keys[at] != keys) if len(self.keys) else np.arange(len(keys))
+        # White space, then a word: such segments can follow each other.
+        first, last = data[starts[new]], data[ends[new] - 1]
+        joins = _SPACE[first] & ~_SPACE[last] & _ends_clearly(data, ends[new])
+        new = np.concatenate([new[joins], new[~joins]])
+        raw = data.tobytes()
+        segments = [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+        n = int(joins.sum())
+        parts = [self.encode_joined(segments[:n])] * (n > 0) + [self.encode([x.decode() for x in segments[n:]])]
+        flat, sizes = (np.concatenate(x) for x in zip(*parts))
         everything = np.concatenate([self.keys, keys[new]])
         order = np.argsort(everything)
         self.keys = everything[order]
@@ -92,9 +129,7 @@ def tokenize_texts(texts: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.nd
     starts, ends = bounds[:-1], bounds[1:]
     keys, at, segment = np.unique(Prefix(BYTE_VALUES[text.data]).spans(starts, ends), return_index=True,
                                   return_inverse=True)
-    data = text.data.tobytes()
-    places, sizes = encoder.places(keys, lambda new: [
-        data[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+    places, sizes = encoder.places(keys, text.data, starts[at], ends[at])
     size = sizes[segment]
     total = np.concatenate([[0], np.cumsum(size)])
     return encoder.ids[np.repeat(places[segment] - total[:-1], size) + np.arange(total[-1])], total[first]
