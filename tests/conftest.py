@@ -11,11 +11,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(name: str) -> str:
-    """A folder of the test tables: sf0.001, sf0.01, sf0.1 or odd."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from tokenmill.session import build_session

@@ -5,7 +5,7 @@ the summary report against the jobs it is built from."""
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.plans import calibration, chat, evaluation, packing, report
 from tokenmill.sources.tables import read_table
 

@@ -8,7 +8,7 @@ import pytest
 import regex
 
 from chat_reference import classify_line
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.functions.bpe import merge_piece
 from tokenmill.functions.text import PRETOKEN_PATTERN
 from tokenmill.plans import chat

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.plans import corpus, evaluation
 from tokenmill.sources.tables import read_table
 

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.functions import calculator
 from tokenmill.plans import generative
 from tokenmill.sources.tables import read_table

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.plans import sweeps, training
 from tokenmill.sources.tables import read_table
 

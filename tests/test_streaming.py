@@ -9,7 +9,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.plans import chat, packing, tokenizer, training
 from tokenmill.streaming import bpb, chat as chat_stream, pack, progress, tokenize
 from tokenmill.streaming import training as training_stream

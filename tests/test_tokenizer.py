@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.functions.bpe import merge_piece
 from tokenmill.functions.text import PRETOKEN_PATTERN
 from tokenmill.operators.bpe_train import train_bpe

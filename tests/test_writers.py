@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from tokenmill.operators.tokenize import VocabHandle
 from tokenmill.plans import corpus, packing, sweeps, tokenizer, training
 from tokenmill.sources.tables import read_table
