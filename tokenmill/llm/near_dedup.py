@@ -30,6 +30,12 @@ _BAND_FACTORS = _random.integers(1, 1 << 63, BINS // BANDS, dtype=np.uint64) * n
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted and without repeats; for hashes, sorting is faster than numpy's own way."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])]
+
+
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text.
 
@@ -38,7 +44,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     starts, ends, offsets = text.words()
     hashes = Prefix(Prefix(BYTE_VALUES[LOWER[text.data]]).spans(starts, ends))
     windows = hashes.windows(words)
-    return [np.unique(windows[a:b - words + 1]) if b - a >= words else
+    return [_distinct(windows[a:b - words + 1]) if b - a >= words else
             hashes.spans(np.array([a]), np.array([b])) if b > a else np.zeros(0, np.uint64)
             for a, b in zip(offsets[:-1], offsets[1:])]
 
