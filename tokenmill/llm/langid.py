@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tokenmill.llm.textbytes import BYTE_VALUES, LOWER, Prefix, TextBytes, slices
+from tokenmill.llm.textbytes import LOWER, TextBytes, hash_spans, slices
 
 #: Longer words are read in parts of so many bytes.
 WORD_BYTES = 24
@@ -60,8 +60,8 @@ class ByteGru:
         for way in "fb":
             self.weights |= {f"{way}_in": draw(256, 3 * hidden), f"{way}_state": draw(hidden, 3 * hidden)}
 
-    def _read(self, way: str, data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, list]:
-        """Run one direction; returns the states and what going back needs."""
+    def _read(self, way: str, data: np.ndarray, inside: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+        """Run one direction; returns the states and, for learning, what going back needs."""
         n, steps, size = len(data), data.shape[1], self.hidden
         w_in, w_state = self.weights[f"{way}_in"], self.weights[f"{way}_state"]
         state, states, kept = np.zeros((n, size), np.float32), np.zeros((n, steps, size), np.float32), []
@@ -70,7 +70,8 @@ class ByteGru:
             update, reset = np.split(_sigmoid(x[:, :2 * size] + s[:, :2 * size]), 2, axis=1)
             new = np.tanh(x[:, 2 * size:] + reset * s[:, 2 * size:])
             on = inside[:, t, None]
-            kept.append((t, state, update, reset, new, s[:, 2 * size:], on))
+            if learning:
+                kept.append((t, state, update, reset, new, s[:, 2 * size:], on))
             state = np.where(on, update * state + (1 - update) * new, state)
             states[:, t] = state
         return states, kept
@@ -89,7 +90,7 @@ class ByteGru:
     def gradients(self, data: np.ndarray, sizes: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy over positions, back through time."""
         inside, size = np.arange(data.shape[1]) < sizes[:, None], self.hidden
-        runs = {way: self._read(way, data, inside) for way in "fb"}
+        runs = {way: self._read(way, data, inside, learning=True) for way in "fb"}
         states = np.concatenate([runs[way][0] for way in "fb"], axis=2)
         error = self._softmax(states)
         error[np.arange(len(data)), :, target] -= 1
@@ -186,12 +187,12 @@ def identify(documents: DataFrame, model: ByteGru | None) -> DataFrame:
             starts, sizes, doc = word_parts(text)
             mass = np.zeros((len(text), len(model.languages) if model else 1))
             if model and len(starts):
-                keys = Prefix(BYTE_VALUES[LOWER[text.data]]).spans(starts, starts + sizes)
+                keys = hash_spans(LOWER[text.data], starts, starts + sizes)
                 _, at, word = np.unique(keys, return_index=True, return_inverse=True)
                 votes = np.zeros((len(at), mass.shape[1]))
                 by_size = np.argsort(sizes[at], kind="stable")
-                for i in range(0, len(at), 4096):
-                    rows = by_size[i:i + 4096]
+                for i in range(0, len(at), 1024):
+                    rows = by_size[i:i + 1024]
                     part = at[rows]
                     votes[rows] = model.label(_matrix(text.data, starts[part], sizes[part]), sizes[part]).sum(1)
                 for language in range(mass.shape[1]):

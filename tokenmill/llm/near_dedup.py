@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenmill.llm.repeats import PACKED, decompress, packed_texts, split_matched
-from tokenmill.llm.textbytes import BYTE_VALUES, LOWER, Prefix, TextBytes, mix, slices
+from tokenmill.llm.textbytes import LOWER, Prefix, TextBytes, hash_spans, mix, slices
 
 BINS, BANDS = 128, 32
 #: Documents compared with a centre in one group; larger groups are split.
@@ -42,7 +42,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     A text with fewer words has one shingle, all of them; without words none."""
     text = TextBytes(texts)
     starts, ends, offsets = text.words()
-    hashes = Prefix(Prefix(BYTE_VALUES[LOWER[text.data]]).spans(starts, ends))
+    hashes = Prefix(hash_spans(LOWER[text.data], starts, ends))
     windows = hashes.windows(words)
     return [_distinct(windows[a:b - words + 1]) if b - a >= words else
             hashes.spans(np.array([a]), np.array([b])) if b > a else np.zeros(0, np.uint64)

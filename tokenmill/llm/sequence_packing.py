@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenmill.llm.textbytes import Prefix, TextBytes, BYTE_VALUES, slices
+from tokenmill.llm.textbytes import TextBytes, hash_spans, slices
 
 #: Documents packed together; each group leaves a window or two part full.
 GROUP_DOCUMENTS = 5000
@@ -127,7 +127,7 @@ def tokenize_texts(texts: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.nd
     if len(bounds) < 2:
         return np.zeros(0, np.uint32), np.zeros(len(text) + 1, np.int64)
     starts, ends = bounds[:-1], bounds[1:]
-    keys, at, segment = np.unique(Prefix(BYTE_VALUES[text.data]).spans(starts, ends), return_index=True,
+    keys, at, segment = np.unique(hash_spans(text.data, starts, ends), return_index=True,
                                   return_inverse=True)
     places, sizes = encoder.places(keys, text.data, starts[at], ends[at])
     size = sizes[segment]

@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenmill.llm.repeats import Search, repeated
-from tokenmill.llm.textbytes import Prefix, TextBytes, BYTE_VALUES
+from tokenmill.llm.textbytes import TextBytes, hash_spans
 
 _SCHEMA = pa.schema([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
 
 
 def _words(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, offsets = text.words()
-    return Prefix(BYTE_VALUES[text.data]).spans(starts, ends), offsets
+    return hash_spans(text.data, starts, ends), offsets
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 20, digest_only: bool = False) -> DataFrame:

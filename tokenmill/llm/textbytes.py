@@ -71,6 +71,22 @@ class Prefix:
         return mix((self.sums[size:] - self.sums[:n]) * self.back[:n])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: int = 1 << 17) -> np.ndarray:
+    """The hashes of short stretches of bytes, given in order, such as words.
+
+    They equal those of a Prefix over all bytes, but its eight bytes for each
+    byte of text are only held for one block at a time."""
+    out = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        at = starts[first]
+        last = max(first + 1, int(np.searchsorted(starts, at + block)))
+        part = slice(first, last)
+        out[part] = Prefix(BYTE_VALUES[data[at:ends[last - 1]]]).spans(starts[part] - at, ends[part] - at)
+        first = last
+    return out
+
+
 class TextBytes:
     """The texts of one Arrow array as bytes; a null is an empty text."""
 
