@@ -194,3 +194,30 @@ def test_chat_score_is_mean_any_pass_over_required_tasks(spark):
     assert sorted(got) == sorted(want)
     for key, value in want.items():
         assert got[key] == pytest.approx(value)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_training_batches_keep_their_laws(spark, dataset):
+    base = data_dir(dataset)
+    tokens = {r["token_id"]: r["token_bytes"] for r in pq.read_table(f"{base}/vocab.parquet").to_pylist()}
+    items = {r["item_id"]: r["question"] for r in pq.read_table(f"{base}/gen_items.parquet").to_pylist()
+             if r["task"] == "math_word"}
+    texts = {tuple(r[k] for k in generative.SAMPLE_KEY): r["completion"]
+             for r in pq.read_table(f"{base}/gen_samples.parquet").to_pylist() if r["item_id"] in items}
+    rows = generative.rl_training_batch(spark, base).collect()
+    assert len(rows) == len(texts) > 0
+    groups = {}
+    for r in rows:
+        learned = [i for i, t in enumerate(r.targets) if t != -1]
+        assert b"".join(tokens[r.targets[i]] for i in learned).decode() == texts[r[:4]]
+        assert all(r.inputs[i + 1] == r.targets[i] for i in learned if i + 1 < len(r.inputs))
+        start = r.inputs.index(32762)
+        assert r.inputs[:2] == [32759, 32760] and r.inputs[start - 1] == 32761
+        assert b"".join(tokens[t] for t in r.inputs[2:start - 1]).decode() == items[r.item_id]
+        assert learned == list(range(start, start + len(learned)))
+        assert set(r.inputs[start + len(learned) + 1:]) <= {32763}
+        groups.setdefault(r[:3], []).append(r)
+    for group in groups.values():
+        assert len({(len(r.inputs), len(r.targets)) for r in group}) == 1
+        assert sum(r.advantage for r in group) == pytest.approx(0, abs=1e-9)
+        assert any(r.inputs[-1] != 32763 for r in group)

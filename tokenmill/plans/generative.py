@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tokenmill.functions import calculator
 from tokenmill.functions.text import extract_final_answer, md5_key, strip_ws
-from tokenmill.operators.tokenize import VocabHandle, decode_ids
+from tokenmill.operators.tokenize import VocabHandle, decode_ids, encode_texts
 from tokenmill.plans.chat import MESSAGES, SPECIAL_NAMES
 from tokenmill.plans.corpus import CORPUS_INGEST_SQL, WS, ingest_corpus
 from tokenmill.sources.tables import read_table
@@ -30,9 +30,10 @@ def extract_answer(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract_answers(read_table(spark, base_dir, "gen_samples"))
 
 
-def grade(samples: DataFrame, items: DataFrame) -> DataFrame:
+def grade(samples: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Null-safe string comparison of the extracted answers of completion
-    and reference; code tasks are left out (they need execution)."""
+    and reference; code tasks are left out (they need execution).  ``keep``
+    names further columns of the samples to carry along."""
     it = items.where(F.col("task") != "code_fn").select(
         "item_id", "task", extract_final_answer("answer").alias("ref"))
     j = samples.join(it, "item_id")
@@ -40,7 +41,7 @@ def grade(samples: DataFrame, items: DataFrame) -> DataFrame:
     correct = pred.eqNullSafe(F.col("ref"))
     return j.select(*SAMPLE_KEY, "task", pred.alias("pred"), "ref", correct.alias("correct"),
                     F.when(correct, 1.0).otherwise(0.0).alias("reward"),
-                    F.length("completion").alias("n_chars"))
+                    F.length("completion").alias("n_chars"), *keep)
 
 
 def grade_answers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,15 +94,46 @@ def rollout_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollouts(_graded(spark, base_dir))
 
 
-def advantages(graded: DataFrame) -> DataFrame:
+def advantages(graded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     w = Window.partitionBy("model", "step", "item_id")
-    return graded.select(*SAMPLE_KEY, "reward", (F.col("reward") - F.avg("reward").over(w)).alias("advantage"))
+    return graded.select(*SAMPLE_KEY, "reward", (F.col("reward") - F.avg("reward").over(w)).alias("advantage"), *keep)
 
 
 def group_advantage(spark: SparkSession, base_dir: str) -> DataFrame:
     return advantages(_graded(spark, base_dir))
 
 
+def training_batches(samples: DataFrame, items: DataFrame, vocab: VocabHandle, prompt_tokens: int = 2048) -> DataFrame:
+    """Sampled answers as token inputs and targets with their advantages.
+
+    A sequence is the item's question as a user turn, cut to
+    ``prompt_tokens``, the start of the assistant's turn, and the whole
+    completion.  The samples of a model, step and item are padded to the
+    longest among them; targets are -1 on the prompt and on the padding."""
+    special = {k: vocab.special(name) for k, name in SPECIAL_NAMES.items()}
+    ask = encode_texts(items, vocab, "question", keep=("item_id",))
+    prompt = F.concat(F.array(F.lit(special["bos"]), F.lit(special["user_start"])), "ids",
+                      F.array(F.lit(special["user_end"])))
+    prompts = ask.select("item_id", F.concat(F.slice(prompt, 1, prompt_tokens), F.array(
+        F.lit(special["assistant_start"]))).alias("_prompt"))
+    scored = advantages(grade(samples, items, keep=("completion",)), keep=("completion",))
+    answers = encode_texts(scored, vocab, "completion", keep=(*SAMPLE_KEY, "advantage"))
+    longest = F.max("n_tokens").over(Window.partitionBy("model", "step", "item_id"))
+    rows = answers.withColumn("_pad", longest - F.col("n_tokens")).join(prompts, "item_id")
+    sequence = F.concat("_prompt", "ids", F.array_repeat(F.lit(special["assistant_end"]), F.col("_pad")))
+    unlearned = F.lit(-1)
+    targets = F.concat(F.array_repeat(unlearned, F.size("_prompt") - 1), "ids", F.array_repeat(unlearned, F.col("_pad")))
+    return rows.select(*SAMPLE_KEY, F.slice(sequence, F.lit(1), F.size(sequence) - 1).alias("inputs"),
+                       targets.alias("targets"), "advantage")
+
+
+def rl_training_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reinforcement-learning batches from the sampled answers to math word problems."""
+    items = read_table(spark, base_dir, "gen_items").where(F.col("task") == "math_word")
+    return training_batches(read_table(spark, base_dir, "gen_samples"), items,
+                            VocabHandle(read_table(spark, base_dir, "vocab")))
+
+
 def chat_score(graded: DataFrame, required_tasks=("math_word", "spell_count"),
                baselines: dict | None = None) -> DataFrame:
     """Per (model, step): mean of baseline-centred any-pass accuracies over
