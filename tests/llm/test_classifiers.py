@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,14 @@ def test_texts_without_letters(spark, documents):
     assert langid.keep_identified(documents([])).count() == 0
 
 
+def test_texts_stay_where_no_language_can_be_learned(documents):
+    texts = [(1, "hello there"), (2, "世界"), (3, None), (4, ""), (5, "12 !?"), (None, "été")]
+    unlabelled = documents([(*r, None, "src0", 0) for r in texts])
+    assert {r.doc_id for r in langid.keep_identified(unlabelled).collect()} == {1, 2, None}
+    held = [i for i in range(99) if zlib.crc32(str(i).encode()) % 4 == 2]
+    assert langid.keep_identified(documents([(i, "hello there") for i in held])).count() == len(held)
+
+
 def test_quality_on_held_out_documents(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{base}/labels.parquet").collect()}

@@ -213,9 +213,12 @@ def keep_identified(documents: DataFrame, least: float = 0.0) -> DataFrame:
     """Drop documents without a language, or with a score under ``least``.
 
     The model learns from the lang column of ``documents``, held-out ones
-    left aside.  Returns the columns of ``documents``."""
-    named = identify(documents.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"}),
-                     train(documents.where(~held_out())))
+    left aside.  Where that leaves nothing to learn from, every text with a
+    letter stays.  Returns the columns of ``documents``."""
+    model = train(documents.where(~held_out()))
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    named = identify(documents.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"}), model)
     return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)) \
         .drop("lang_pred", "score").withColumnsRenamed({"_lang_pred": "lang_pred", "_score": "score"})
 
