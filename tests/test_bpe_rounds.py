@@ -1,5 +1,6 @@
-"""The multi-merge round rule equals one-merge-at-a-time BPE on random
-corpora over tiny alphabets (many ties, self pairs and chains)."""
+"""Learning many merges per round from the chains of the best pairs equals
+one-merge-at-a-time BPE on random corpora over tiny alphabets (many ties, self
+pairs and chains)."""
 
 from collections import Counter
 
@@ -7,34 +8,33 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from test_tokenizer import _sequential_bpe
-from tokenmill.functions.bpe import merge_piece
-from tokenmill.operators.bpe_train import choose_merges
+from tokenmill.operators.bpe_train import apply_merges, cut, learn_merges
 
 
-def _rounds(counts, n_merges, candidates=64):
-    token_bytes = {i: bytes([i]) for i in range(256)}
-    ranks = {v: k for k, v in token_bytes.items()}
-    merges, nid = [], 256
+def _rounds(counts, n_merges, candidates):
+    words = [(list(w.encode()), n) for w, n in counts.items()]
+    merges = []
     while len(merges) < n_merges:
         pc = Counter()
-        for w, n in counts.items():
-            ids = merge_piece(w.encode(), ranks)
-            for a, b in zip(ids, ids[1:]):
-                pc[(a, b)] += n
+        for ids, n in words:
+            for pair in zip(ids, ids[1:]):
+                pc[pair] += n
         if not pc:
             break
-        ranked = sorted(((a, b, n) for (a, b), n in pc.items()), key=lambda t: (-t[2], t[0], t[1]))[:candidates]
-        for a, b in choose_merges(ranked, n_merges - len(merges)):
-            token_bytes[nid] = token_bytes[a] + token_bytes[b]
-            ranks[token_bytes[nid]] = nid
-            merges.append((nid, a, b, pc[(a, b)]))
-            nid += 1
+        top = sorted((-n, *pair) for pair, n in pc.items())[:candidates]
+        taken = {pair[1:] for pair in top}
+        chains = [(chain, n) for ids, n in words for chain in cut(ids, taken)]
+        new = learn_merges(chains, top[-1], n_merges - len(merges), 256 + len(merges))
+        assert new
+        merges += new
+        learned = {(a, b): new_id for new_id, a, b, _ in new}
+        words = [(apply_merges(ids, learned), n) for ids, n in words]
     return merges
 
 
 @settings(max_examples=150, deadline=None)
 @given(st.dictionaries(st.text(alphabet="abc d", min_size=1, max_size=12), st.integers(1, 6),
                        min_size=1, max_size=25),
-       st.integers(1, 40))
-def test_round_rule_is_exact(counts, n_merges):
-    assert _rounds(counts, n_merges) == _sequential_bpe(counts, n_merges)
+       st.integers(1, 40), st.integers(1, 64))
+def test_round_rule_is_exact(counts, n_merges, candidates):
+    assert _rounds(counts, n_merges, candidates) == _sequential_bpe(counts, n_merges)

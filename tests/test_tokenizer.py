@@ -172,6 +172,7 @@ def test_batched_bpe_training_equals_one_merge_at_a_time(spark):
               "😀😀": 2, "abab": 3, "baba": 3, "x": 10, "ll": 4, "lll": 1}
     df = spark.createDataFrame(list(counts.items()), "pretoken string, n long")
     assert train_bpe(df, 30, candidates=64) == _sequential_bpe(counts, 30)
+    assert train_bpe(df, 30, candidates=9, chain_symbols=12) == _sequential_bpe(counts, 30)
 
 
 def test_bpe_train_on_corpus_equals_sequential(spark):
@@ -181,6 +182,10 @@ def test_bpe_train_on_corpus_equals_sequential(spark):
     assert train_bpe(df, 40) == _sequential_bpe(counts, 40)
 
 
+def test_vocabulary_is_learned_in_full(spark):
+    assert tokenizer.bpe_train(spark, data_dir("sf0.1")).count() == 32_768
+
+
 def test_pair_counts_match_python(spark):
     df = spark.createDataFrame([("héllo", 3), ("ll", 2), ("a", 5), ("東京", 1)], "pretoken string, n long")
     got = {(r.left_byte, r.right_byte): r.n for r in tokenizer.pair_count_table(df).collect()}

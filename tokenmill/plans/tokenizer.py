@@ -72,7 +72,7 @@ def learned_vocab(spark: SparkSession, merges: list) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def bpe_train(spark: SparkSession, base_dir: str, vocab_size: int = 512 + 9) -> DataFrame:
+def bpe_train(spark: SparkSession, base_dir: str, vocab_size: int = 32_768) -> DataFrame:
     counts = pretoken_counts(spark, base_dir)
     n_merges = vocab_size - 256 - len(SPECIAL_NAMES)
     return learned_vocab(spark, train_bpe(counts, n_merges))
