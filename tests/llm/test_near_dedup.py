@@ -44,6 +44,22 @@ def test_matches_all_pairs(documents):
         assert got == groups(rows, words)
 
 
+def test_pages_from_one_template(documents):
+    """Most pairs fall just short of the limit, and few are links."""
+    rng = random.Random(5)
+    template, rows = [f"t{i}" for i in range(354)], []
+    for i in range(300):
+        own = [f"p{i}-{k}" for k in range(47)]
+        if i and rng.random() < 0.6:
+            own[:5] = rows[rng.randrange(i)][354:359]
+        rows.append(template + own)
+    rows = list(enumerate(map(" ".join, rows)))
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(documents(rows), words=2).collect()}
+    want = groups(rows, 2)
+    assert 50 < len({label for _, label, _ in want.values()}) < 250
+    assert got == want
+
+
 def test_one_document_of_each_group_stays(documents):
     text = " ".join(f"w{i}" for i in range(100))
     docs = documents([(4, text), (2, text), (2, text), (9, text + " more"), (5, None), (None, text)])

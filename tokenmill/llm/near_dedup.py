@@ -6,6 +6,11 @@ borrows from a bin drawn for it, the same for all documents.  Documents that
 agree in a band of bins meet in a bucket.  There each is compared with one
 centre, so that a bucket's pairs grow with its size and not with its square.
 Centres differ from band to band, so groups hold together through many of them.
+
+A document that its centre rejects may still be near to others of the bucket,
+as with pages that share a template.  Two sets that overlap enough have one of
+their rarest shingles in common, so these documents are compared with all that
+share such a shingle with them.
 """
 
 from __future__ import annotations
@@ -23,6 +28,9 @@ from tokenmill.llm.textbytes import LOWER, Prefix, TextBytes, hash_spans, mix, s
 BINS, BANDS = 128, 32
 #: Documents compared with a centre in one group; larger groups are split.
 GROUP = 256
+#: Counters for how common shingles are, as a power of two.  Shingles that share
+#: one only make more pairs to compare; the result stays the same.
+COUNTER_BITS = 20
 
 _random = np.random.Generator(np.random.PCG64(7))
 _DONORS = _random.integers(0, BINS, (BINS, 64))
@@ -95,6 +103,78 @@ def _confirm(table: pa.Table, words: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(near, pa.int64()), "b": pa.array([centre] * len(near), pa.int64())})
 
 
+def confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of the pairs (first, centre) those that overlap enough, as links (a, b)."""
+    salts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / GROUP).alias("salts"))
+    members = pairs.join(salts, "centre").select(
+        F.col("first").alias("doc_id"), "centre", F.pmod(F.xxhash64("first"), "salts").alias("salt"))
+    heads = salts.select(F.col("centre").alias("doc_id"), "centre",
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
+    wanted = members.union(heads)
+    texts = split_matched(docs, wanted)[0].mapInArrow(packed_texts, PACKED)
+    return (texts.join(wanted, "doc_id").groupBy("centre", "salt")
+            .applyInArrow(lambda t: _confirm(t, words, percent), "a long, b long"))
+
+
+def _how_common(texts: DataFrame, words: int) -> np.ndarray:
+    """In how many texts the shingles of each counter occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in slices(batches):
+            values = np.concatenate(shingle_sets(batch.column("text"), words))
+            total += np.bincount((values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+        parts = np.split(total, 64)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([i for i, x in enumerate(parts) if x.any()], pa.int32()),
+                                          "counts": pa.array([x.tobytes() for x in parts if x.any()], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist())
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    out = np.zeros((64, (1 << COUNTER_BITS) // 64), np.int64)
+    schema = "part int, counts binary"
+    for row in texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
+        out[row.part] = np.frombuffer(row.counts, np.int64)
+    return np.minimum(out.reshape(-1), (1 << 32) - 1).astype(np.uint32)
+
+
+def sharing_rare_shingles(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs (first, centre) of ``members`` that can overlap enough, of
+    which one is open and whose labels differ.
+
+    members: doc_id, label and open.  With shingles in one order for all
+    documents, rarest first, the sets of a near pair meet within the share of
+    their beginnings that they may differ in."""
+    texts = split_matched(docs, members)[0]
+    common = _how_common(texts, words)
+
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text"), words)
+            heads = []
+            for values in sets:
+                order = np.lexsort((values, common[values >> np.uint64(64 - COUNTER_BITS)]))
+                least = -(-percent * len(values) // 100)
+                heads.append(values[order[:len(values) - least + 1]])
+            sizes = [len(h) for h in heads]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": np.repeat(batch.column("doc_id").to_numpy(), sizes),
+                "n": np.repeat([len(v) for v in sets], sizes),
+                "at": np.concatenate([np.arange(n) for n in sizes]),
+                "shingle": np.concatenate(heads).view(np.int64)})
+
+    marks = (texts.mapInArrow(beginnings, "doc_id long, n long, at long, shingle long").join(members, "doc_id")
+             .checkpoint())
+    x, y = marks.alias("x"), marks.alias("y")
+    # What follows the first shared shingle bounds the overlap.
+    near = F.expr(f"""
+        x.shingle = y.shingle AND x.label <> y.label AND (x.open OR y.open)
+        AND (x.n < y.n OR x.n = y.n AND x.doc_id < y.doc_id)
+        AND (least(x.n - x.at, y.n - y.at) * {100 + percent}) >= {percent} * (x.n + y.n)""")
+    return x.join(y, near).select(F.col("x.doc_id").alias("first"), F.col("y.doc_id").alias("centre")).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each id over links (a, b).
 
@@ -138,16 +218,21 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     pairs = (met.join(centres, ["band", "key"]).where("first <> centre").select("first", "centre").distinct()
              .checkpoint())
 
-    salts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / GROUP).alias("salts"))
-    members = pairs.join(salts, "centre").select(
-        F.col("first").alias("doc_id"), "centre", F.pmod(F.xxhash64("first"), "salts").alias("salt"))
-    heads = salts.select(F.col("centre").alias("doc_id"), "centre",
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
-    wanted = members.union(heads)
-    texts = split_matched(docs, wanted)[0].mapInArrow(packed_texts, PACKED)
-    links = (texts.join(wanted, "doc_id").groupBy("centre", "salt")
-             .applyInArrow(lambda t: _confirm(t, words, percent), "a long, b long"))
+    links = confirmed(docs, pairs, words, percent).checkpoint()
     labels = connected(links)
+    named = classes.join(labels, classes["first"] == labels["id"], "left").select(
+        "first", F.coalesce("label", "first").alias("label"))
+    apart = (pairs.join(named, "first")
+             .join(named.select(F.col("first").alias("centre"), F.col("label").alias("other")), "centre")
+             .where("label <> other").select("first").distinct().checkpoint())
+    if not apart.isEmpty():
+        shared = met.join(apart, "first").select("band", "key").distinct()
+        members = (met.join(shared, ["band", "key"]).select("first").distinct().join(named, "first")
+                   .join(apart.withColumn("open", F.lit(True)), "first", "left")
+                   .select(F.col("first").alias("doc_id"), "label", F.coalesce("open", F.lit(False)).alias("open"))
+                   .checkpoint())
+        more = sharing_rare_shingles(docs, members, words, percent).checkpoint()
+        labels = connected(links.union(confirmed(docs, more, words, percent)))
 
     groups = classes.join(labels, classes["first"] == labels["id"], "left").select(
         *same, F.coalesce("label", "first").alias("component_id"))
