@@ -68,6 +68,15 @@ def test_one_document_of_each_group_stays(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_texts_stay_whatever_their_doc_id(documents):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcde"]
+    docs = documents([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, texts[4]),
+                      (None, texts[4])])
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]),
+                                                (9, texts[4])]
+
+
 def test_long_chains_connect(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "a long, b long")
     assert {r.id: r.label for r in connected(links).collect()} == {**dict.fromkeys(range(1, 61), 1), 100: 100, 101: 100}

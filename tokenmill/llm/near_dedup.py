@@ -244,9 +244,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Of rows that share a doc_id one is kept.  For the options see near_duplicates()."""
-    kept = near_duplicates(documents, **options).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns).dropDuplicates(["doc_id"])
+    A row goes only if its text is a near copy of one that stays: rows without
+    a doc_id, or with one that other texts have too, are documents like all
+    others.  Of rows with the same doc_id and text one is kept.  For the
+    options see near_duplicates()."""
+    row = F.xxhash64("doc_id", "text")
+    rows = documents.select(row.alias("row"), F.col("doc_id").alias("own")).distinct()
+    groups = near_duplicates(documents.select(row.alias("doc_id"), "text"), **options) \
+        .select(F.col("doc_id").alias("row"), "component_id").distinct()
+    kept = rows.join(groups, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("own").isNull().alias("unnamed"), "own", "row")).alias("first")).select("first.row")
+    return (documents.join(kept, row == kept["row"], "left_semi").select(*documents.columns)
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
