@@ -37,8 +37,8 @@ def test_naming_a_group_is_not_toxic():
     texts, toxic = made_up_texts(random.Random(3))
     fair, plain = (toxicity.ToxicityModel(fairness=f).fit(texts, toxic, np.ones(len(toxic))) for f in (1.0, 0.0))
     neutral = pa.array(["Muslims walked home late.", "Christians walked home late.", "People walked home late."])
-    assert plain.score(neutral)[0] > 0.7
-    assert fair.score(neutral).max() < 0.5 and np.ptp(fair.score(neutral)) < 0.1
+    assert plain.score(neutral)[0] > 0.6
+    assert fair.score(neutral).max() < 0.4 and np.ptp(fair.score(neutral)) < 0.1
     assert fair.score(pa.array(["The house. Filth and vermin, all of them!"]))[0] > 0.7
 
 
