@@ -5,13 +5,15 @@ files arrive."""
 import itertools
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
 
 from tables import data_dir
 from tokenmill.plans import chat, packing, tokenizer, training
-from tokenmill.streaming import bpb, chat as chat_stream, pack, progress, tokenize
+from tokenmill.streaming import bestfit, bpb, chat as chat_stream, pack, progress, tokenize
+from tokenmill.sources.tables import read_table
 from tokenmill.streaming import training as training_stream
 
 
@@ -114,6 +116,29 @@ def test_stream_pack_equals_batch_greedy_crop(spark):
     assert _rows(pack.stream_pack(spark, base), cols) == _rows(packing.pack_greedy_crop(spark, base), cols)
 
 
+def test_bestfit_stream_equals_batch_whatever_the_batches(spark, tmp_path):
+    src, base, work = data_dir("sf0.01"), str(tmp_path / "in"), str(tmp_path / "work")
+    folder, files = _split_table(src, "token_seqs", base, 5)
+    buffer = {"buffer_size": 12, "refill": 4}
+    # The stream stops after two and starts again.
+    now = time.time()
+    for part in (files[:2], files[2:]):
+        for f in part:
+            _arrive(folder, f)
+            at = now + files.index(f)  # files are read by the time of their last change
+            os.utime(os.path.join(folder, os.path.basename(f)), (at, at))
+        bestfit.run_bestfit_pack(spark, base, work, seq_len=256, buffer=buffer)
+    out, checkpoint = f"{work}/rows", f"{work}/checkpoint"
+    docs = packing.documents(read_table(spark, src, "token_seqs"))
+    cols = ["rank", "row_no", "inputs", "targets"]
+    want = _rows(packing.bestfit_rows(docs, "bestfit_crop", 257, buffer=buffer), cols)
+    finished = spark.read.parquet(out)
+    assert 0 < finished.count() < len(want)
+    drained = bestfit.drained_rows(spark, checkpoint, 256, buffer)
+    assert _rows(finished.unionByName(drained), cols) == want
+    assert _rows(drained, cols) == _rows(bestfit.drained_rows(spark, checkpoint, 256, buffer), cols)
+
+
 def test_stream_epoch_progress_counts_each_conversation_once(spark, tmp_path):
     src = data_dir("odd")
     base = str(tmp_path / "in")
