@@ -12,6 +12,8 @@ import ast
 import math
 import re
 
+import numpy as np
+
 _ARITH_CHARS = re.compile(r"^[0-9\s+\-*/.()]+$")
 _COUNT = re.compile(r"""^\s*(['"])(.*?)\1\s*\.count\(\s*(['"])(.*?)\3\s*\)\s*$""", re.S)
 
@@ -37,20 +39,33 @@ def _arith(node):
     raise ValueError("not arithmetic")
 
 
-def evaluate(expr: str | None) -> float | None:
+def result(expr: str | None) -> int | float | None:
+    """The exact value: an integer for counts and for arithmetic on integers
+    without division, else a float.  None if it can't be evaluated."""
     if expr is None:
         return None
     e = expr.replace(",", "")
     m = _COUNT.match(e)
     if m:
-        return float(m.group(2).count(m.group(4)))
+        return m.group(2).count(m.group(4))
     if "**" in e or not _ARITH_CHARS.match(e):
         return None
     try:
-        v = float(_arith(ast.parse(e.strip(), mode="eval")))
+        v = _arith(ast.parse(e.strip(), mode="eval"))
+        return v if math.isfinite(float(v)) else None
     except (SyntaxError, ValueError, ZeroDivisionError, OverflowError, RecursionError):
         return None
-    return v if math.isfinite(v) else None
+
+
+def evaluate(expr: str | None) -> float | None:
+    value = result(expr)
+    return None if value is None else float(value)
+
+
+def as_text(value: int | float) -> str:
+    """An integer as it is; a float as the shortest decimal with a point that
+    reads back as the same number."""
+    return str(value) if isinstance(value, int) else np.format_float_positional(value, trim="0")
 
 
 def as_number(text: str | None) -> float | None:

@@ -305,9 +305,10 @@ def mask_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conversation_lines(conversations: DataFrame) -> DataFrame:
     """One JSON line per conversation: [{role, content}], content a string
-    when the message is a single text part, else the list of parts."""
+    when the message is a single text part that isn't blank, else the list of
+    parts, since the ingest takes blank text only in a list."""
     msg_json = F.transform("messages", lambda m: F.when(
-        (F.size(m["parts"]) == 1) & (m["parts"][0]["type"] == "text"),
+        (F.size(m["parts"]) == 1) & (m["parts"][0]["type"] == "text") & ~is_blank(m["parts"][0]["text"]),
         F.to_json(F.struct(m["role"].alias("role"), m["parts"][0]["text"].alias("content"))))
         .otherwise(F.to_json(F.struct(m["role"].alias("role"), m["parts"].alias("content")))))
     return conversations.select("file", "line_no",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 EXAM_TASKS = ("exam_subjects", "quiz_easy", "quiz_hard")
@@ -51,6 +51,34 @@ def subject_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count("*").alias("n_items"), F.sum("correct").alias("n_correct"), F.avg("correct").alias("accuracy")))
 
 
+def sampling_distribution(logits: DataFrame, temperatures: tuple[float, ...], top_ks: tuple[int, ...]) -> DataFrame:
+    """The probability that each letter is drawn, per temperature and top_k.
+
+    Only the ``top_k`` letters with the highest logits can be drawn, ties to the
+    first in byte order, and at temperature 0 only the best one.  Exponents are
+    taken from the difference to the best logit, so large ones don't overflow.
+    Null logits take no part, and repeated rows count once."""
+    key = ["model", "step", "item_id"]
+    item = Window.partitionBy(*key)
+    ranked = logits.where("logit IS NOT NULL").select(*key, "letter", "logit").distinct().select(
+        "*", F.row_number().over(item.orderBy(F.desc("logit"), "letter")).alias("place"),
+        (F.col("logit") - F.max("logit").over(item)).alias("behind")).where(F.col("place") <= max(top_ks))
+    settings = F.array(*[F.struct(F.lit(float(t)).alias("temperature"), F.lit(k).alias("top_k"))
+                         for t in temperatures for k in top_ks])
+    drawn = ranked.select("*", F.inline(settings)).where(
+        (F.col("place") <= F.col("top_k")) & ((F.col("temperature") > 0) | (F.col("place") == 1)))
+    weight = F.when(F.col("temperature") == 0, 1.0).otherwise(F.exp(F.try_divide("behind", "temperature")))
+    return drawn.withColumn("weight", weight).select(
+        *key, "temperature", "top_k", "letter",
+        (F.col("weight") / F.sum("weight").over(Window.partitionBy(*key, "temperature", "top_k"))).alias("probability"))
+
+
+def answer_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Letter probabilities as the models are sampled: greedy, in chat, in
+    evaluation and in reinforcement learning."""
+    return sampling_distribution(spark.read.parquet(f"{base_dir}/letter_logits.parquet"), (0, 0.6, 0.8, 1), (2, 50))
+
+
 # The same results in DuckDB SQL, for the tests.
 
 _JUDGED_SQL = """
@@ -72,3 +100,15 @@ SUBJECT_ACCURACY_SQL = _JUDGED_SQL + """
 SELECT model, step, subject, count(*) AS n_items, sum(correct)::BIGINT AS n_correct, avg(correct) AS accuracy
 FROM j WHERE subject IS NOT NULL GROUP BY ALL
 """
+
+ANSWER_DISTRIBUTION_SQL = """
+WITH l AS (SELECT DISTINCT model, step, item_id, letter, logit FROM letter_logits WHERE logit IS NOT NULL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY model, step, item_id ORDER BY logit DESC, encode(letter)) AS place,
+                  logit - max(logit) OVER (PARTITION BY model, step, item_id) AS behind FROM l),
+     s AS (SELECT r.*, t.temperature, k.top_k,
+                  CASE WHEN t.temperature = 0 THEN 1 ELSE exp(behind / nullif(t.temperature, 0)) END AS weight
+           FROM r, (VALUES (0::DOUBLE), (0.6), (0.8), (1)) t(temperature), (VALUES (2), (50)) k(top_k)
+           WHERE place <= top_k AND (t.temperature > 0 OR place = 1))
+SELECT model, step, item_id, temperature, top_k, letter,
+       weight / sum(weight) OVER (PARTITION BY model, step, item_id, temperature, top_k) AS probability FROM s
+"""
