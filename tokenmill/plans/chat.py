@@ -199,7 +199,7 @@ def _with_pieces(conversations: DataFrame) -> DataFrame:
 
 def render_conversations(conversations: DataFrame, vocab: VocabHandle, max_tokens: int = 2048,
                          drop_last: bool = False, append_assistant_start: bool = False,
-                         with_mask: bool = True) -> DataFrame:
+                         with_mask: bool = True, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
     """Token ids (and mask: 1 = trained on) per conversation.
 
     BOS; user: user_start, text, user_end (mask 0); assistant:
@@ -207,13 +207,12 @@ def render_conversations(conversations: DataFrame, vocab: VocabHandle, max_token
     python_start/end (1), python_output parts wrapped in output_start/end
     (0), assistant_end (1).  Cut to ``max_tokens``.  ``drop_last`` removes
     the final message first; ``append_assistant_start`` adds the prompt
-    token after the cut.
+    token after the cut.  ``keep`` names the columns that stay.
     """
     sp = {k: vocab.special(v) for k, v in SPECIAL_NAMES.items()}
-    staged = _with_pieces(conversations).select("file", "line_no", "_msgs")
+    staged = _with_pieces(conversations).select(*keep, "_msgs")
     ranks_bc, key = vocab.ranks_bc, vocab.key
-    fields = [T.StructField("file", T.StringType()), T.StructField("line_no", T.IntegerType()),
-              T.StructField("ids", T.ArrayType(T.IntegerType()))]
+    fields = [*staged.select(*keep).schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]
     if with_mask:
         fields.append(T.StructField("mask", T.ArrayType(T.ByteType())))
     schema = T.StructType(fields)
@@ -261,7 +260,8 @@ def render_conversations(conversations: DataFrame, vocab: VocabHandle, max_token
                 i, m = render_one(msgs, enc)
                 out_ids.append(i)
                 out_mask.append(np.asarray(m, dtype=np.int8))
-            res = pd.DataFrame({"file": pdf["file"], "line_no": pdf["line_no"], "ids": out_ids})
+            res = pdf[[*keep]].copy()
+            res["ids"] = out_ids
             if with_mask:
                 res["mask"] = out_mask
             yield res
