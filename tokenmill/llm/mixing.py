@@ -94,8 +94,10 @@ def mix_sources(documents: DataFrame, **options) -> DataFrame:
     Returns the columns of ``documents``; for the options see
     training_positions().
     """
-    return (training_positions(with_sizes(documents), **options).withColumn("_at", F.explode("positions"))
-            .orderBy("_at", "doc_id").select(*documents.columns))
+    # The rows travel as one column, so no name of theirs can clash.
+    rows = with_sizes(documents.select("doc_id", "source", "text", F.struct("*").alias("row"))).drop("text")
+    return (training_positions(rows, **options).select("row", "doc_id", F.explode("positions").alias("at"))
+            .orderBy("at", "doc_id").select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -128,11 +128,12 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
             .alias("out"),
             F.greatest(a["at"], s["end"]).alias("at")),
         lambda a: F.concat(a["out"], F.substring("text", a["at"] + 1, F.length("text"))))
-    masked = find_secrets(documents).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    spare = "secrets_" + "_".join(documents.columns)  # longer than any name in use
+    masked = find_secrets(documents.withColumnRenamed("secrets", spare)).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         changed = F.length("text").cast(documents.schema["n_chars"].dataType)
         masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, changed).otherwise(F.col("n_chars")))
-    return masked.select(*documents.columns)
+    return masked.drop("secrets").withColumnRenamed(spare, "secrets").select(*documents.columns)
 
 
 def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
