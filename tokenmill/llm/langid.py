@@ -172,40 +172,45 @@ def train(documents: DataFrame, documents_per_language: int = 300, words_per_doc
     return ByteGru(languages).fit(_matrix(data, np.cumsum(sizes) - sizes, sizes), sizes, target)
 
 
-def identify(documents: DataFrame, model: ByteGru | None) -> DataFrame:
-    """Add lang_pred and score, the mean probability of that language.
+def predict(texts: pa.Array, model: ByteGru | None) -> tuple[list[str], np.ndarray]:
+    """The language of each text and its mean probability.
 
     A text that is null or has no letter is ``und`` with score 0; so is every
-    text where there is no model.  All other columns are kept; columns with
-    these two names are replaced.
-    """
+    text where there is no model."""
+    text = TextBytes(texts)
+    starts, sizes, doc = word_parts(text)
+    mass = np.zeros((len(text), len(model.languages) if model else 1))
+    if model and len(starts):
+        keys = hash_spans(LOWER[text.data], starts, starts + sizes)
+        _, at, word = np.unique(keys, return_index=True, return_inverse=True)
+        votes = np.zeros((len(at), mass.shape[1]))
+        by_size = np.argsort(sizes[at], kind="stable")
+        for i in range(0, len(at), 1024):
+            rows = by_size[i:i + 1024]
+            part = at[rows]
+            votes[rows] = model.label(_matrix(text.data, starts[part], sizes[part]), sizes[part]).sum(1)
+        for language in range(mass.shape[1]):
+            mass[:, language] = np.bincount(doc, votes[word, language], len(text))
+    best = mass.argmax(1)
+    score = mass.max(1) / np.maximum(mass.sum(1), 1e-9)
+    lettered = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
+    lettered &= model is not None
+    names = [model.languages[i] if ok else UNDETERMINED for i, ok in zip(best, lettered)]
+    return names, np.where(lettered, np.minimum(score, 1), 0.0)
+
+
+def identify(documents: DataFrame, model: ByteGru | None) -> DataFrame:
+    """Add lang_pred and score, as predict() gives them.
+
+    All other columns are kept; columns with these two names are replaced."""
     own = documents.drop("lang_pred", "score")
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text = TextBytes(batch.column("text"))
-            starts, sizes, doc = word_parts(text)
-            mass = np.zeros((len(text), len(model.languages) if model else 1))
-            if model and len(starts):
-                keys = hash_spans(LOWER[text.data], starts, starts + sizes)
-                _, at, word = np.unique(keys, return_index=True, return_inverse=True)
-                votes = np.zeros((len(at), mass.shape[1]))
-                by_size = np.argsort(sizes[at], kind="stable")
-                for i in range(0, len(at), 1024):
-                    rows = by_size[i:i + 1024]
-                    part = at[rows]
-                    votes[rows] = model.label(_matrix(text.data, starts[part], sizes[part]), sizes[part]).sum(1)
-                for language in range(mass.shape[1]):
-                    mass[:, language] = np.bincount(doc, votes[word, language], len(text))
-            best = mass.argmax(1)
-            score = mass.max(1) / np.maximum(mass.sum(1), 1e-9)
-            lettered = np.array([any(map(str.isalpha, t or "")) for t in batch.column("text").to_pylist()], bool)
-            lettered &= model is not None
-            names = [model.languages[i] if ok else UNDETERMINED for i, ok in zip(best, lettered)]
-            yield batch.append_column("lang_pred", pa.array(names, pa.string())) \
-                .append_column("score", pa.array(np.where(lettered, np.minimum(score, 1), 0.0)))
-
-    return own.mapInArrow(predict, T.StructType([
+            names, score = predict(batch.column("text"), model)
+            yield batch.append_column("lang_pred", pa.array(names, pa.string())).append_column("score", pa.array(score))
+
+    return own.mapInArrow(add, T.StructType([
         *own.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
 
@@ -218,9 +223,17 @@ def keep_identified(documents: DataFrame, least: float = 0.0) -> DataFrame:
     model = train(documents.where(~held_out()))
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    named = identify(documents.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"}), model)
-    return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)) \
-        .drop("lang_pred", "score").withColumnsRenamed({"_lang_pred": "lang_pred", "_score": "score"})
+
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        # Only this answer comes back from Python, not the texts.
+        kept = [np.zeros(0, bool)]
+        for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+            names, score = predict(part.column("text"), model)
+            kept.append((np.array(names) != UNDETERMINED) & (score >= least))
+        return pa.array(np.concatenate(kept))
+
+    return documents.where(identified("text"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ share such a shingle with them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tokenmill.llm.textbytes import LOWER, Prefix, TextBytes, hash_spans, mix, s
 BINS, BANDS = 128, 32
 #: Documents compared with a centre in one group; larger groups are split.
 GROUP = 256
+#: Text hashed at a time.
+SLICE_BYTES = 1 << 20
 #: Counters for how common shingles are, as a power of two.  Shingles that share
 #: one only make more pairs to compare; the result stays the same.
 COUNTER_BITS = 20
@@ -75,7 +78,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         sets = shingle_sets(batch.column("text"), words)
         full = [i for i, s in enumerate(sets) if len(s)]
         bands = [None] * len(sets)
@@ -92,7 +95,7 @@ def _confirm(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Compare the documents of a group with its centre on their full sets."""
     ids = table.column("doc_id").to_numpy()
     centre = table.column("centre")[0].as_py()
-    sets = [s for part in slices(iter(table.combine_chunks().to_batches()), "size")
+    sets = [s for part in slices(iter(table.combine_chunks().to_batches()), "size", SLICE_BYTES)
             for s in shingle_sets(pa.array([decompress(x) for x in part.column("packed").to_pylist()]), words)]
     own = sets[int(np.flatnonzero(ids == centre)[0])]
     near = []
@@ -119,9 +122,9 @@ def confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 def _how_common(texts: DataFrame, words: int) -> np.ndarray:
     """In how many texts the shingles of each counter occur."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             values = np.concatenate(shingle_sets(batch.column("text"), words))
             total += np.bincount((values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         parts = np.split(total, 64)
@@ -134,7 +137,7 @@ def _how_common(texts: DataFrame, words: int) -> np.ndarray:
 
     out = np.zeros((64, (1 << COUNTER_BITS) // 64), np.int64)
     schema = "part int, counts binary"
-    for row in texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
+    for row in texts.mapInArrow(tally, schema).groupBy("part").applyInArrow(add, schema).collect():
         out[row.part] = np.frombuffer(row.counts, np.int64)
     return np.minimum(out.reshape(-1), (1 << 32) - 1).astype(np.uint32)
 
@@ -150,7 +153,7 @@ def sharing_rare_shingles(docs: DataFrame, members: DataFrame, words: int, perce
     common = _how_common(texts, words)
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), words)
             heads = []
             for values in sets:
@@ -248,14 +251,17 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     a doc_id, or with one that other texts have too, are documents like all
     others.  Of rows with the same doc_id and text one is kept.  For the
     options see near_duplicates()."""
-    row = F.xxhash64("doc_id", "text")
-    rows = documents.select(row.alias("row"), F.col("doc_id").alias("own")).distinct()
-    groups = near_duplicates(documents.select(row.alias("doc_id"), "text"), **options) \
-        .select(F.col("doc_id").alias("row"), "component_id").distinct()
-    kept = rows.join(groups, "row").groupBy("component_id").agg(
-        F.min(F.struct(F.col("own").isNull().alias("unnamed"), "own", "row")).alias("first")).select("first.row")
-    return (documents.join(kept, row == kept["row"], "left_semi").select(*documents.columns)
-            .dropDuplicates(["doc_id", "text"]))
+    row = next(name for n in count(1) if (name := "_" * n + "row") not in documents.columns)
+    keyed = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), **options) \
+        .groupBy(F.col("doc_id").alias(row), "component_id").agg(F.count("*").alias("copies"))
+    named = keyed.select(row, F.col("doc_id").alias("own")).distinct().join(groups, row).checkpoint()
+    first = named.groupBy("component_id").agg(
+        F.min_by(row, F.struct(F.col("own").isNull().alias("unnamed"), "own", row)).alias("first"))
+    going = named.join(first, "component_id").where(F.col(row) != F.col("first")).select(row).checkpoint()
+    # Texts travel only if they may go or occur more than once.
+    unsure, kept = split_matched(keyed, going.union(named.where("copies > 1").select(row)), row)
+    return kept.union(unsure.join(going, row, "left_anti").select(keyed.columns).dropDuplicates([row])).drop(row)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -208,18 +208,19 @@ def _elsewhere(notices: DataFrame, width: int, earlier_only: bool, parts: int) -
             .groupBy("part").applyInArrow(lambda t: _by_document(t, width), "doc_id long, found binary"))
 
 
-def split_matched(docs: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents with an answer, and the others.
+def split_matched(docs: DataFrame, answers: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Documents with an answer of the same ``key``, and the others.
 
     The test is a set of hashed ids of at most MATCHED_BITS / 64 rows.  It
     also holds for a few documents whose hash falls on another's; their text
     travels in vain."""
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MATCHED_BITS))
-    word, flag = F.floor(bit / 64), F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {MATCHED_BITS}) % 64))")
+    bit = F.pmod(F.xxhash64(key), F.lit(MATCHED_BITS))
+    word, flag = F.floor(bit / 64), F.expr(f"shiftleft(1L, int(pmod(xxhash64(`{key}`), {MATCHED_BITS}) % 64))")
     words = F.broadcast(answers.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits")))
     tested = docs.join(words, word == words["word"], "left")
-    hit = F.coalesce(F.col("bits"), F.lit(0)).bitwiseAND(flag) != 0
-    return tested.where(hit).select("doc_id", "text"), tested.where(~hit).select("doc_id", "text")
+    hit = F.coalesce(words["bits"], F.lit(0)).bitwiseAND(flag) != 0
+    own = [docs[f"`{c}`"] for c in docs.columns]
+    return tested.where(hit).select(own), tested.where(~hit).select(own)
 
 
 class _Slice:

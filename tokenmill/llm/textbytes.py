@@ -7,6 +7,7 @@ nanoseconds a byte and no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,6 +123,15 @@ def rows_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def release_memory() -> None:
+    """Give free memory back to the system.  Python workers outlive their tasks,
+    and the C library would keep what the arrays of the last slice took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, by the
@@ -143,4 +153,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             done = total[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(total, done + limit, "right")))
             yield batch.slice(start, end - start)
+            release_memory()
             start = end
