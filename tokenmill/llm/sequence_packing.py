@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenmill.llm.textbytes import TextBytes, hash_spans, slices
+from tokenmill.llm.textbytes import TextBytes, hash_spans, release_memory, slices
 
 #: Documents packed together; each group leaves a window or two part full.
 GROUP_DOCUMENTS = 5000
@@ -62,6 +62,8 @@ class Encoder:
     """Encodes segments, and remembers the ids of those seen lately."""
 
     LIMIT = 1 << 19
+    #: Segments in one call: until it ends, the tokenizer holds much more than the ids.
+    AT_ONCE = 1 << 13
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
@@ -106,7 +108,9 @@ class Encoder:
         raw = data.tobytes()
         segments = [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
         n = int(joins.sum())
-        parts = [self.encode_joined(segments[:n])] * (n > 0) + [self.encode([x.decode() for x in segments[n:]])]
+        parts = [self.encode_joined(segments[i:min(i + self.AT_ONCE, n)]) for i in range(0, n, self.AT_ONCE)]
+        parts += [self.encode([x.decode() for x in segments[i:i + self.AT_ONCE]])
+                  for i in range(n, len(segments) + 1, self.AT_ONCE)]
         flat, sizes = (np.concatenate(x) for x in zip(*parts))
         everything = np.concatenate([self.keys, keys[new]])
         order = np.argsort(everything)
@@ -229,6 +233,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(list(zip(names, kinds))))
 
     def pack(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        release_memory()
         table = table.sort_by([(x, "ascending") for x in ("length", "doc_id", "start", "ids_crc32")])
         lengths = table.column("length").to_numpy()
         short = int(np.searchsorted(lengths, window))
