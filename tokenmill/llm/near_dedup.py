@@ -34,6 +34,8 @@ SLICE_BYTES = 1 << 20
 #: Counters for how common shingles are, as a power of two.  Shingles that share
 #: one only make more pairs to compare; the result stays the same.
 COUNTER_BITS = 20
+#: 64-bit words of the sketch that tells sets apart before they are compared.
+SKETCH_WORDS = 8
 
 _random = np.random.Generator(np.random.PCG64(7))
 _DONORS = _random.integers(0, BINS, (BINS, 64))
@@ -142,13 +144,23 @@ def _how_common(texts: DataFrame, words: int) -> np.ndarray:
     return np.minimum(out.reshape(-1), (1 << 32) - 1).astype(np.uint32)
 
 
+def _sketch(values: np.ndarray) -> np.ndarray:
+    """For each bit whether an odd number of shingles fall on it.
+
+    Shingles that two sets share cancel out, so their sketches differ in no
+    more bits than the sets differ in shingles."""
+    odd = np.bincount((mix(values) >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def sharing_rare_shingles(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """All pairs (first, centre) of ``members`` that can overlap enough, of
     which one is open and whose labels differ.
 
     members: doc_id, label and open.  With shingles in one order for all
     documents, rarest first, the sets of a near pair meet within the share of
-    their beginnings that they may differ in."""
+    their beginnings that they may differ in.  Pairs whose sketches differ in
+    too many bits for that overlap are left out."""
     texts = split_matched(docs, members)[0]
     common = _how_common(texts, words)
 
@@ -161,20 +173,25 @@ def sharing_rare_shingles(docs: DataFrame, members: DataFrame, words: int, perce
                 least = -(-percent * len(values) // 100)
                 heads.append(values[order[:len(values) - least + 1]])
             sizes = [len(h) for h in heads]
+            bits = np.repeat(np.stack([_sketch(v) for v in sets]), sizes, axis=0)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": np.repeat(batch.column("doc_id").to_numpy(), sizes),
                 "n": np.repeat([len(v) for v in sets], sizes),
                 "at": np.concatenate([np.arange(n) for n in sizes]),
-                "shingle": np.concatenate(heads).view(np.int64)})
+                "shingle": np.concatenate(heads).view(np.int64),
+                **{name: bits[:, i] for i, name in enumerate(sketch)}})
 
-    marks = (texts.mapInArrow(beginnings, "doc_id long, n long, at long, shingle long").join(members, "doc_id")
-             .checkpoint())
+    sketch = [f"sketch{i}" for i in range(SKETCH_WORDS)]
+    schema = "doc_id long, n long, at long, shingle long, " + ", ".join(f"{name} long" for name in sketch)
+    marks = texts.mapInArrow(beginnings, schema).join(members, "doc_id").checkpoint()
+    differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in sketch)
     x, y = marks.alias("x"), marks.alias("y")
     # What follows the first shared shingle bounds the overlap.
     near = F.expr(f"""
         x.shingle = y.shingle AND x.label <> y.label AND (x.open OR y.open)
         AND (x.n < y.n OR x.n = y.n AND x.doc_id < y.doc_id)
-        AND (least(x.n - x.at, y.n - y.at) * {100 + percent}) >= {percent} * (x.n + y.n)""")
+        AND (least(x.n - x.at, y.n - y.at) * {100 + percent}) >= {percent} * (x.n + y.n)
+        AND ({differing}) * {100 + percent} <= {100 - percent} * (x.n + y.n)""")
     return x.join(y, near).select(F.col("x.doc_id").alias("first"), F.col("y.doc_id").alias("centre")).distinct()
 
 
