@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tokenmill.llm.textbytes import TextBytes, hash_spans, release_memory, slices
 
-#: Documents packed together; each group leaves a window or two part full.
+#: Documents whose rests are packed together; each group leaves a window or two part full.
 GROUP_DOCUMENTS = 5000
+#: Full windows need no packing.  They are numbered in groups of their own, one for so many bytes of text.
+GROUP_BYTES = 8 << 20
 #: The rest of one document in so many is cut into powers of two, to fill gaps.
 FILLER_EVERY = 16
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -211,7 +213,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
-    groups = -(-documents.count() // GROUP_DOCUMENTS) or 1
+    count, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    groups, full_groups = -(-count // GROUP_DOCUMENTS) or 1, -(-(size or 0) // GROUP_BYTES) or 1
     piece = PIECE + (", ids array<int>" if with_ids else "")
     names = [x.split()[0] for x in piece.split(", ")]
 
@@ -233,6 +236,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(list(zip(names, kinds))))
 
     def pack(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        _encoder.cache_clear()  # This worker may have tokenized before.
         release_memory()
         table = table.sort_by([(x, "ascending") for x in ("length", "doc_id", "start", "ids_crc32")])
         lengths = table.column("length").to_numpy()
@@ -245,7 +249,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024
         table = table.add_column(at, "offset", pa.array(np.concatenate([offset, np.zeros(len(full), np.int64)])))
         return table.add_column(at, "sequence_id", pa.array(sequence))
 
-    key = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).alias("pack")
+    mark = F.xxhash64("doc_id", "start", "ids_crc32")
+    key = F.when(F.col("length") < window, F.pmod(mark, F.lit(groups))) \
+        .otherwise(groups + F.pmod(mark, F.lit(full_groups))).alias("pack")
     out = PIECE + ", sequence_id long, offset long" + (", ids array<int>" if with_ids else "")
     return documents.select("doc_id", "text").mapInArrow(pieces, piece).select("*", key).groupBy("pack") \
         .applyInArrow(pack, out)
