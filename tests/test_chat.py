@@ -189,3 +189,14 @@ def test_task_mixture_order_matches_python(spark):
             keys.append(("math" if r["task"] == "math_word" else "spell", str(r["item_id"]), 1))
     order = sorted(keys, key=lambda k: (hashlib.md5(f"42|{k[0]}|{k[1]}|{k[2]}".encode()).hexdigest(), k))
     assert got == {k: i for i, k in enumerate(order)}
+
+
+def test_incomplete_pairs_are_set_aside(spark):
+    # Made-up turns: a full pair, a blank question, a blank reply and no reply.
+    turns = spark.createDataFrame(
+        [(1, 0, "user", " hi "), (1, 1, "assistant", "hello"), (1, 2, "user", " "), (1, 3, "assistant", "what?"),
+         (2, 0, "user", "why"), (2, 1, "assistant", "\t"), (3, 5, "user", "bye"), (3, None, "user", "x")],
+        "conv_id long, turn int, role string, text string")
+    assert {tuple(r) for r in chat.incomplete_pairs(turns).collect()} == {
+        (1, 2, "", "no_instruction"), (2, 0, "why", "no_response"), (3, 5, "bye", "no_response")}
+    assert [tuple(r) for r in chat.instruction_response_pairs(turns).collect()] == [(1, 0, "hi", "hello")]

@@ -41,6 +41,28 @@ def test_report_text(spark):
     assert "sft-evaluation.md" in row.missing and "header.md" not in row.missing
 
 
+def test_reports_are_written_one_per_run(spark, tmp_path):
+    # Made-up section files of two runs.
+    files = spark.createDataFrame([(1, "header.md", 1, "# One"), (2, "header.md", 1, "# Two"),
+                                   (2, "base-evaluation.md", 1, "- CORE: 0.2")], FILES)
+    run_logs.write_run_reports(files, str(tmp_path / "reports"))
+    want = {r.run_id: r.report + "\n" for r in run_logs.run_reports(files).collect()}
+    for run_id, report in want.items():
+        written, = (tmp_path / "reports" / f"run_id={run_id}").glob("*.txt")
+        assert written.read_text() == report
+    assert len(want) == 2
+
+
+def test_sections_are_named_by_their_titles(spark):
+    # Made-up sections: one under another name than its title, one without a heading.
+    rows = [(1, "base-training.md", 1, ""), (1, "base-training.md", 2, "## Base Training"),
+            (1, "base-training.md", 3, "### Later"), (1, "old.md", 1, "# New name"), (1, "old.md", 2, "- a: 1"),
+            (1, "bare.md", 1, None), (1, "run.log", 1, "# no section")]
+    got = {r.file: tuple(r)[2:] for r in run_logs.list_sections(spark.createDataFrame(rows, FILES)).collect()}
+    assert got == {"base-training.md": ("Base Training", "base-training.md", 0),
+                   "old.md": ("New name", "new-name.md", 1), "bare.md": (None, None, 0)}
+
+
 def _scores(spark, models):
     rows = [(m, t, v) for m, values in models.items() for t, v in values.items()]
     return spark.createDataFrame(rows, "model string, task string, centered double")

@@ -395,5 +395,18 @@ def instruction_response_pairs(turns: DataFrame) -> DataFrame:
     return side("user", "instruction").join(replies, ["conv_id", "turn"])
 
 
+def incomplete_pairs(turns: DataFrame) -> DataFrame:
+    """User turns that give no training example, with the reason: a blank
+    instruction, or no reply with text in the turn right after it."""
+    asked = turns.where((F.col("role") == "user") & F.col("turn").isNotNull()).select(
+        "conv_id", F.col("turn").cast("long").alias("turn"),
+        F.coalesce(F.regexp_replace("text", r"(?U)^\s+|\s+$", ""), F.lit("")).alias("instruction")).distinct()
+    answered = turns.where((F.col("role") == "assistant") & F.col("text").rlike(r"(?U)\S")).select(
+        "conv_id", (F.col("turn").cast("long") - 1).alias("turn"), F.lit(True).alias("answered")).distinct()
+    reason = F.when(F.col("instruction") == "", "no_instruction").when(F.col("answered").isNull(), "no_response")
+    return (asked.join(answered, ["conv_id", "turn"], "left").withColumn("reason", reason)
+            .where("reason IS NOT NULL").drop("answered"))
+
+
 def instruction_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return instruction_response_pairs(spark.read.parquet(f"{base_dir}/conversations.parquet"))

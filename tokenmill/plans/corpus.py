@@ -273,7 +273,9 @@ def build_mix_plan(lang_plan: DataFrame, english: str = "en") -> DataFrame:
     the validation shard comes last.  Only shard descriptors move; this is
     arithmetic on one row per shard.
     """
-    shards = lang_plan.select("lang", "shard_no").distinct()
+    # One row per shard, kept because each step below reads it.
+    scratch_root(lang_plan.sparkSession)
+    shards = lang_plan.select("lang", "shard_no").distinct().checkpoint()
     en = shards.where(F.col("lang") == english)
     other = shards.where(F.col("lang") != english)
     stats = other.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))

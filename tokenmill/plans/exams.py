@@ -25,6 +25,11 @@ def judged_items(items: DataFrame, logits: DataFrame) -> DataFrame:
             .select(*key, "task", "subject", (F.col("given") == F.col("answer")).cast("long").alias("correct")))
 
 
+def unanswerable_items(items: DataFrame) -> DataFrame:
+    """The items that judged_items() leaves out: their answer is none of their letters."""
+    return items.where(~F.coalesce(F.array_contains("letters", F.col("answer")), F.lit(False)))
+
+
 def exam_scores(judged: DataFrame) -> DataFrame:
     """Accuracy per task, and the mean over all tasks where a model has each."""
     key = ["model", "step"]

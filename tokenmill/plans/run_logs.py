@@ -138,8 +138,42 @@ def run_reports(run_files: DataFrame) -> DataFrame:
                     .alias("report"), "missing"))
 
 
+def write_run_reports(run_files: DataFrame, out_dir: str) -> None:
+    """One text file per run, in a folder run_id=<id>.  ``out_dir`` must be new."""
+    run_reports(run_files).select("run_id", "report").write.partitionBy("run_id").text(out_dir)
+
+
+def title_file(title: Column) -> Column:
+    """The file name of a section: its title in lower case, with dashes for spaces."""
+    return F.concat(F.replace(F.lower(title), F.lit(" "), F.lit("-")), F.lit(".md"))
+
+
+def list_sections(run_files: DataFrame) -> DataFrame:
+    """Per run and section file its title (the first heading, null if there is
+    none), the file name that belongs to the title and the number of metrics.
+
+    A section whose own name differs from that one isn't found by its title."""
+    heading = F.regexp_extract("line", r"^#+ +(.*)$", 1)
+    return (run_files.where(F.col("file").endswith(".md")).groupBy("run_id", "file")
+            .agg(F.min_by(heading, F.when(heading != "", F.col("line_no"))).alias("title"),
+                 F.count_if(F.coalesce(F.col("line").rlike("^- [^:]*:"), F.lit(False))).alias("n_metrics"))
+            .select("run_id", "file", "title", title_file(F.col("title")).alias("title_file"), "n_metrics"))
+
+
+def report_sections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return list_sections(read_table(spark, base_dir, "run_files"))
+
+
 # The same results in DuckDB SQL, for the tests.
 
+REPORT_SECTIONS_SQL = """
+SELECT run_id, file, arg_min(title, line_no) FILTER (title <> '') AS title,
+       replace(lower(arg_min(title, line_no) FILTER (title <> '')), ' ', '-') || '.md' AS title_file,
+       count(*) FILTER (regexp_matches(line, '^- [^:]*:')) AS n_metrics
+FROM (SELECT *, regexp_extract(line, '^#+ +(.*)$', 1) AS title FROM run_files WHERE file LIKE '%.md')
+GROUP BY run_id, file
+"""
+
 _NUMBER = "CASE WHEN regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?') THEN v END"
 
 TRAIN_LOG_SCRAPE_SQL = f"""
