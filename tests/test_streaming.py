@@ -157,3 +157,15 @@ def test_stream_epoch_progress_counts_each_conversation_once(spark, tmp_path):
     assert [r.last_step for r in rows] == [False] * (len(rows) - 1) + [True]
     half = progress.epoch_progress(spark.read.parquet(good), max(size // 2, 1)).orderBy("batch_id").collect()
     assert half[-1].epochs_done == size // max(size // 2, 1)
+
+
+def test_state_has_one_partition_per_core(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        bpb.run_stream_bpb(spark, data_dir("sf0.001"), str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(tmp_path / "checkpoint" / "state" / "0") if p.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism

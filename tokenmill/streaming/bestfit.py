@@ -131,7 +131,7 @@ def run_bestfit_pack(spark: SparkSession, base_dir: str, work_dir: str, world_si
     docs = documents(stream_table(spark, base_dir, "token_seqs", files_per_trigger), world_size)
     out, checkpoint = os.path.join(work_dir, "rows"), os.path.join(work_dir, "checkpoint")
     with rocksdb_state(spark):
-        run_available(packed_rows(docs, seq_len, buffer).writeStream.format("parquet").option("path", out)
+        run_available(spark, packed_rows(docs, seq_len, buffer).writeStream.format("parquet").option("path", out)
                       .outputMode("append"), checkpoint)
     return out, checkpoint
 
