@@ -246,3 +246,18 @@ def test_compression_by_language_matches_per_document_encoding(spark):
     for lang, (b, t) in want.items():
         assert cmp[lang].n_bytes == b and cmp[lang].ours_tokens == t
         assert cmp[lang].ref_tokens >= t
+
+
+def test_workers_take_a_few_lists_at_a_time_and_keep_few_encoders():
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    from tokenmill.operators import tokenize
+
+    batch = pa.record_batch({"ids": pa.array([[1, 2], None, [3], [4] * 9, [5], []], pa.list_(pa.int32()))})
+    parts = [p.column("ids").to_pylist() for p in tokenize.list_slices(iter([batch]), "ids", 3)]
+    assert parts == [[[1, 2], None, [3]], [[4] * 9], [[5], []]]
+    for key in "abcd":
+        tokenize._encoder(key, SimpleNamespace(value={}))
+    assert list(tokenize._ENCODERS) == ["c", "d"]
