@@ -221,3 +221,11 @@ def test_training_batches_keep_their_laws(spark, dataset):
         assert len({(len(r.inputs), len(r.targets)) for r in group}) == 1
         assert sum(r.advantage for r in group) == pytest.approx(0, abs=1e-9)
         assert any(r.inputs[-1] != 32763 for r in group)
+
+
+def test_tool_blocks_shuffle_no_tokens(spark):
+    from tokenmill.operators.tokenize import VocabHandle
+
+    vocab = VocabHandle(read_table(spark, data_dir("odd"), "vocab"))
+    streams = spark.createDataFrame([("f", 1, [65, 66])], "file string, line_no int, ids array<int>")
+    assert "Exchange" not in generative.token_tool_blocks(streams, vocab)._jdf.queryExecution().executedPlan().toString()
