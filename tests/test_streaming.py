@@ -169,3 +169,19 @@ def test_state_has_one_partition_per_core(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [p for p in os.listdir(tmp_path / "checkpoint" / "state" / "0") if p.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
+
+
+def test_stream_ema_lists_only_the_curves_it_changes(spark, tmp_path):
+    src, base, work = data_dir("odd"), str(tmp_path / "in"), str(tmp_path / "work")
+    folder, files = _split_table(src, "train_steps", base, 2)
+    _arrive(folder, files[0])
+    training_stream.run_stream_ema(spark, base, work)
+    # A folder of another run that can't be read as a curve.
+    other = os.path.join(work, "curve", "run_id=987654321")
+    os.makedirs(other)
+    with open(os.path.join(other, "part.parquet"), "w") as f:
+        f.write("made up for this test")
+    _arrive(folder, files[1])
+    got = spark.read.parquet(training_stream.run_stream_ema(spark, base, work))
+    cols = ["run_id", "step", "best_loss"]
+    assert _rows(got, cols) == _rows(training.running_best(spark, src), cols)
