@@ -13,7 +13,7 @@ import pytest
 from tables import data_dir
 from tokenmill.plans import chat, packing, tokenizer, training
 from tokenmill.streaming import bestfit, bpb, chat as chat_stream, pack, progress, tokenize
-from tokenmill.sources.tables import read_table
+from tokenmill.sources.tables import SCHEMAS, read_table
 from tokenmill.streaming import training as training_stream
 
 
@@ -139,6 +139,16 @@ def test_bestfit_stream_equals_batch_whatever_the_batches(spark, tmp_path):
     assert _rows(drained, cols) == _rows(bestfit.drained_rows(spark, checkpoint, 256, buffer), cols)
 
 
+def test_chat_sink_without_bad_lines_has_an_empty_quarantine(spark, tmp_path):
+    # A conversation made up for this test.
+    line = '[{"role": "user", "content": "hi"}, {"role": "assistant", "content": "hello"}]'
+    spark.createDataFrame([("a", 1, line), ("a", 2, line)], SCHEMAS["chat_lines"]) \
+        .write.parquet(str(tmp_path / "in" / "chat_lines.parquet"))
+    good, bad = chat_stream.run_validated_sink(spark, str(tmp_path / "in"), str(tmp_path / "work"))
+    assert spark.read.parquet(good).count() == 2
+    assert chat_stream.quarantine_counts(spark, bad).collect() == []
+
+
 def test_stream_epoch_progress_counts_each_conversation_once(spark, tmp_path):
     src = data_dir("odd")
     base = str(tmp_path / "in")
