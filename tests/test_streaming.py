@@ -139,6 +139,27 @@ def test_bestfit_stream_equals_batch_whatever_the_batches(spark, tmp_path):
     assert _rows(drained, cols) == _rows(bestfit.drained_rows(spark, checkpoint, 256, buffer), cols)
 
 
+def test_bestfit_state_keeps_no_document_outside_the_buffer(spark, tmp_path):
+    base = str(tmp_path / "in")
+    os.makedirs(os.path.join(base, "token_seqs.parquet"))
+    rows = [(i, f"s{i // 40}", i % 40, [i] * (i * 7 % 50)) for i in range(80)]
+    for shard in range(2):
+        part = spark.createDataFrame(rows[40 * shard:][:40], SCHEMAS["token_seqs"]).toPandas()
+        path = os.path.join(base, "token_seqs.parquet", f"part-{shard}.parquet")
+        part.to_parquet(path)
+        os.utime(path, (1e9 + shard, 1e9 + shard))
+    docs = packing.documents(read_table(spark, base, "token_seqs"))
+    buffer, cols = {"buffer_size": 6, "refill": 2}, ["rank", "row_no", "inputs", "targets"]
+    want = _rows(packing.bestfit_rows(docs, "bestfit_crop", 33, buffer=buffer), cols)
+    for room in (1 << 20, 300):  # all ids of a batch in memory, or only the first few
+        out, checkpoint = bestfit.run_bestfit_pack(spark, base, str(tmp_path / str(room)), seq_len=32, buffer=buffer,
+                                                   in_memory=room)
+        drained = bestfit.drained_rows(spark, checkpoint, 32, buffer)
+        assert _rows(spark.read.schema(bestfit.ROWS).parquet(out).unionByName(drained), cols) == want
+        left = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", "documents").load()
+        assert left.count() == 0
+
+
 def test_chat_sink_without_bad_lines_has_an_empty_quarantine(spark, tmp_path):
     # A conversation made up for this test.
     line = '[{"role": "user", "content": "hi"}, {"role": "assistant", "content": "hello"}]'
