@@ -170,6 +170,18 @@ def test_chat_sink_without_bad_lines_has_an_empty_quarantine(spark, tmp_path):
     assert chat_stream.quarantine_counts(spark, bad).collect() == []
 
 
+def test_chat_sink_builds_its_rules_once(spark, tmp_path, monkeypatch):
+    base = str(tmp_path / "in")
+    folder, files = _split_table(data_dir("odd"), "chat_lines", base, 3)
+    for f in files:
+        _arrive(folder, f)
+    calls = []
+    monkeypatch.setattr(chat_stream, "classify_lines", lambda *a, **k: calls.append(a) or chat.classify_lines(*a, **k))
+    good, _ = chat_stream.run_validated_sink(spark, base, str(tmp_path / "work"))
+    assert spark.read.parquet(good).select("batch_id").distinct().count() == 3
+    assert len(calls) == 1
+
+
 def test_stream_epoch_progress_counts_each_conversation_once(spark, tmp_path):
     src = data_dir("odd")
     base = str(tmp_path / "in")
