@@ -171,11 +171,12 @@ def test_chat_sink_without_bad_lines_has_an_empty_quarantine(spark, tmp_path):
 
 
 def test_chat_sink_builds_its_rules_once(spark, tmp_path, monkeypatch):
-    base = str(tmp_path / "in")
-    folder, files = _split_table(data_dir("odd"), "chat_lines", base, 3)
-    for f in files:
-        _arrive(folder, f)
-    calls = []
+    # A conversation made up for this test, in three files.
+    line = '[{"role": "user", "content": "hi"}, {"role": "assistant", "content": "hello"}]'
+    base, calls = str(tmp_path / "in"), []
+    for file in "abc":
+        spark.createDataFrame([(file, 1, line)], SCHEMAS["chat_lines"]).coalesce(1) \
+            .write.mode("append").parquet(os.path.join(base, "chat_lines.parquet"))
     monkeypatch.setattr(chat_stream, "classify_lines", lambda *a, **k: calls.append(a) or chat.classify_lines(*a, **k))
     good, _ = chat_stream.run_validated_sink(spark, base, str(tmp_path / "work"))
     assert spark.read.parquet(good).select("batch_id").distinct().count() == 3
