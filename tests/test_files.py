@@ -70,6 +70,18 @@ def test_salvage_goes_on_after_damaged_files(spark, tmp_path):
     assert sorted(map(tuple, salvage_texts(spark, str(tmp_path), 10, 6)[0].collect())) == want[:3]
 
 
+def test_small_files_share_tasks(spark, tmp_path):
+    for n in range(40):
+        pq.write_table(pa.table({"text": [f"text {n}", None]}), tmp_path / f"{n:02}.parquet")
+    spark.sparkContext.setJobGroup("small files", "")
+    texts = sorted(map(tuple, salvage_texts(spark, str(tmp_path))[0].collect()))
+    spark.sparkContext.setJobGroup("other", "")
+    assert texts == [(f"{n:02}.parquet", 0, f"text {n}") for n in range(40)]
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup("small files") for s in seen.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 40
+
+
 def plain_encode(text, pattern, ranks):
     """Byte-pair merges from the definition: always the pair with the lowest id, leftmost first."""
     count = 0
