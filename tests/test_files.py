@@ -70,6 +70,15 @@ def test_salvage_goes_on_after_damaged_files(spark, tmp_path):
     assert sorted(map(tuple, salvage_texts(spark, str(tmp_path), 10, 6)[0].collect())) == want[:3]
 
 
+def test_texts_that_are_not_utf8_make_a_file_unreadable(spark, tmp_path):
+    texts = pa.array([b"good", b"", b"also good", b"\xff\xfe"])  # damaged on purpose
+    pq.write_table(pa.table({"text": texts.view(pa.string())}), tmp_path / "a.parquet", row_group_size=2)
+    pq.write_table(pa.table({"text": ["next"]}), tmp_path / "b.parquet")
+    texts, unreadable = salvage_texts(spark, str(tmp_path))
+    assert sorted(map(tuple, texts.collect())) == [("a.parquet", 0, "good"), ("b.parquet", 0, "next")]
+    assert [r.path for r in unreadable.collect()] == ["a.parquet"]
+
+
 def test_small_files_share_tasks(spark, tmp_path):
     for n in range(40):
         pq.write_table(pa.table({"text": [f"text {n}", None]}), tmp_path / f"{n:02}.parquet")
