sft_training_rows: token arrays are shuffled once before packing, not for every epoch

Symptom: building fine-tuning rows shuffled many times more bytes than it read.
Evidence: token ids and masks were joined to the mixture, joined again to their places in rows and then grouped into rows, twice of these with a copy for each epoch; conversation lines were also parsed and cleared of repeats twice. On 22 MB of tables 470 MB were shuffled.
Fix: each conversation is rendered and stored once, the mixture and the packer work on keys and lengths, and the places found are joined to the stored token arrays. No table is broadcast for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 978 s, shuffle 4.66 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.25 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 203 -> 169 MB; at 6 GB of input CPU 4431 -> 3740 s, shuffle 28.25 -> 17.10 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 1.53 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 976 -> 1006 s, shuffle 4.66 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.25 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 203 -> 169 MB.

@@ -50,24 +50,38 @@ def exercise_conversations(items: DataFrame) -> DataFrame:
         F.col("item_id").cast("string").alias("local_key"), said.cast(MESSAGES).alias("messages"))
 
 
-def fine_tuning_documents(chat_lines: DataFrame, items: DataFrame, vocab: VocabHandle, world_size: int = 4) -> DataFrame:
-    """Every entry of the training mixture as token ids and mask, dealt to ranks by position."""
+def rendered_conversations(chat_lines: DataFrame, items: DataFrame, vocab: VocabHandle) -> DataFrame:
+    """Valid conversations and exercises, each once, as token ids and mask.
+
+    They are read for the mixture, for lengths and for rows, so they are stored."""
+    scratch_root(chat_lines.sparkSession)
     items = items.where(F.col("task").isin("math_word", "spell_count"))
     chats, _ = ingest_conversations(chat_lines)
     spoken = fold_system_message(chats).select(F.lit("chat").alias("source"), F.concat_ws(":", "file", "line_no").alias("local_key"),
-                                               "messages").unionByName(exercise_conversations(items))
-    rendered = render_conversations(spoken, vocab, keep=("source", "local_key"))
-    mixture = build_mixture(chats, items)
+                                               "messages", "file", "line_no")
+    spoken = spoken.unionByName(exercise_conversations(items), allowMissingColumns=True)
+    return render_conversations(spoken, vocab, keep=("source", "local_key", "file", "line_no")).select(
+        "*", F.size("ids").alias("n"), F.concat("source", F.lit(":"), "local_key").alias("content")).checkpoint()
+
+
+def fine_tuning_documents(chat_lines: DataFrame, items: DataFrame, vocab: VocabHandle, world_size: int = 4,
+                          rendered: DataFrame | None = None) -> DataFrame:
+    """Every entry of the training mixture as token ids and mask, dealt to ranks by position.
+
+    ``rendered``: what ``rendered_conversations`` gives, if it is at hand."""
+    if rendered is None:
+        rendered = rendered_conversations(chat_lines, items, vocab)
+    mixture = build_mixture(rendered.where(F.col("source") == "chat"), items)
     return rendered.join(mixture, ["source", "local_key"]).select(
         F.col("position").alias("seq_id"), (F.col("position") % world_size).cast("int").alias("rank"), "ids", "mask",
-        F.size("ids").alias("n"), F.lit("").alias("shard"), F.col("position").alias("row_idx"))
+        "n", F.lit("").alias("shard"), F.col("position").alias("row_idx"), "content")
 
 
 def sft_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    scratch_root(spark)
-    docs = fine_tuning_documents(read_table(spark, base_dir, "chat_lines"), read_table(spark, base_dir, "gen_items"),
-                                 VocabHandle(read_table(spark, base_dir, "vocab"))).checkpoint()
-    return bestfit_rows(docs, "bestfit_pad")
+    tables = (read_table(spark, base_dir, "chat_lines"), read_table(spark, base_dir, "gen_items"),
+              VocabHandle(read_table(spark, base_dir, "vocab")))
+    rendered = rendered_conversations(*tables)
+    return bestfit_rows(fine_tuning_documents(*tables, rendered=rendered), "bestfit_pad", contents=rendered)
 
 
 def write_rows(rows: DataFrame, folder: str) -> None:
