@@ -1,6 +1,7 @@
 """Benchmark bundles, damaged corpus folders and tokenizer files."""
 
 import os
+from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 import regex
 
 from tables import data_dir
-from tokenmill.operators.tokenize import VocabHandle
+from tokenmill.operators.tokenize import VocabHandle, _encoder
 from tokenmill.plans import tokenizer_files
 from tokenmill.plans.corpus import corpus_ingest
 from tokenmill.sources.bundles import item_lines, read_items, read_tasks, write_bundle
@@ -122,3 +123,24 @@ def test_tokenizers_from_files_count_as_defined(spark, tmp_path):
     lossy = other._replace(pattern=r"\p{L}+")
     with pytest.raises(ValueError, match="decode back"):
         tokenizer_files.compare_tokenizers(corpus, VocabHandle(vocab), [lossy])
+
+
+def test_encoders_are_kept_for_every_tokenizer_of_a_job():
+    ranks = SimpleNamespace(value={b"a": 0})
+    first = [_encoder(f"job {k}", ranks, keep=3) for k in range(3)]
+    assert all(_encoder(f"job {k}", ranks, keep=3) is e for k, e in enumerate(first))
+    _encoder("next job", ranks)
+    assert _encoder("job 2", ranks) is first[2] and _encoder("job 1", ranks) is not first[1]
+
+
+def test_counts_of_empty_repeated_and_unlabelled_texts(spark):
+    vocab = spark.createDataFrame([(i, bytes([i]), None) for i in range(256)] + [(256, b"aa", None)],
+                                  "token_id int, token_bytes binary, special_name string")
+    corpus = spark.createDataFrame([("x", ""), ("x", "aaa b"), ("x", "aaa b"), (None, "\u00e9 aa"), (None, "\n"), ("y", "")],
+                                   "lang string, text string").coalesce(1)
+    whole = tokenizer_files.Tokenizer("whole", r"\p{L}+|\P{L}+", VocabHandle(vocab))
+    tokenizers = [whole, whole._replace(name="letters", pattern=r"\p{L}+"), whole._replace(name="again")]
+    got = {tuple(r) for r in tokenizer_files.count_tokens(corpus, tokenizers).collect()}
+    counts = {("x", 10, 8, 0), (None, 6, 5, 0), ("y", 0, 0, 0)}
+    assert got == {(n, *c) for n in ("whole", "again") for c in counts} | {
+        ("letters", "x", 10, 6, 2), ("letters", None, 6, 3, 2), ("letters", "y", 0, 0, 0)}

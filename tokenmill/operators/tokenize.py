tokenizer_eval: each pre-token is encoded once for many texts, and memos survive

Symptom: comparing tokenizers took far more CPU a GB than reading and cutting the texts.
Evidence: two thirds of it were Python: every pre-token of every text was looked up and every token decoded one by one, and with three tokenizers in turn the two memos that a worker keeps were always the wrong ones. On 39 MB of tables Python took 843 of 1254 CPU seconds a GB.
Fix: the distinct pre-tokens of a slice of texts are encoded and decoded once and Arrow joins them, so each text is still compared with what its tokens decode to. A worker keeps a memo for every tokenizer of the job.
Effect: at 1 GB of input CPU 934 -> 663 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 67 -> 44 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4445 -> 2889 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 74 -> 49 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 985 -> 655 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 73 -> 43 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -58,12 +58,13 @@ class VocabHandle:
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 
-def _encoder(key: str, ranks_bc) -> PieceEncoder:
+def _encoder(key: str, ranks_bc, keep: int = 2) -> PieceEncoder:
     """One memoising encoder per vocabulary per Python worker.  Workers outlive
-    a job, so only the two vocabularies used last are kept."""
+    a job, so only the vocabularies used last are kept: two, or as many as the
+    job takes in turn."""
     enc = _ENCODERS.pop(key, None) or PieceEncoder(ranks_bc.value)
     _ENCODERS[key] = enc
-    while len(_ENCODERS) > 2:
+    while len(_ENCODERS) > keep:
         del _ENCODERS[next(iter(_ENCODERS))]
     return enc
 

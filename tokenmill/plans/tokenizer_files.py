@@ -9,12 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenmill.functions.bpe import PieceEncoder
 from tokenmill.functions.text import PRETOKEN_PATTERN
-from tokenmill.operators.tokenize import VocabHandle, _encoder
+from tokenmill.operators.tokenize import VocabHandle, _encoder, list_offsets, list_slices
 
 OURS = "ours"
 
@@ -44,6 +47,17 @@ def read_tokenizer(spark: SparkSession, name: str, path: str) -> Tokenizer:
     return Tokenizer(name, pattern[0].removeprefix("pattern "), VocabHandle(tokens))
 
 
+def _count(texts: pa.Array, pieces: pa.Array, encoder: PieceEncoder, token_bytes: dict[int, bytes]) -> tuple[np.ndarray, pa.Array]:
+    """How many tokens each text has, and whether they decode to something else.
+    Each distinct pre-token is encoded and decoded once."""
+    coded, at = pieces.flatten().dictionary_encode(), list_offsets(pieces)
+    ids = [encoder.encode([p]) for p in coded.dictionary.to_pylist()]
+    decoded = pa.array([b"".join([token_bytes[i] for i in x]) for x in ids], pa.binary()).take(coded.indices)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(at, pa.int32()), decoded), b"")
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))[coded.indices.to_numpy(zero_copy_only=False)]
+    return np.diff(np.concatenate([[0], np.cumsum(sizes)])[at]), pc.not_equal(joined, texts.cast(pa.binary()))
+
+
 def count_tokens(corpus: DataFrame, tokenizers: list[Tokenizer]) -> DataFrame:
     """Per language and tokenizer: tokens, bytes, and texts that don't decode
     back to what they were.  The corpus (lang, text) is read once."""
@@ -51,18 +65,17 @@ def count_tokens(corpus: DataFrame, tokenizers: list[Tokenizer]) -> DataFrame:
         F.regexp_extract_all("text", F.lit("(?U)" + t.pattern), 0).alias(f"pieces{i}") for i, t in enumerate(tokenizers)])
     shared = [(t.name, t.vocab.key, t.vocab.ranks_bc, t.vocab.bytes_bc) for t in tokenizers]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            raw = [t.encode() for t in batch["text"]]
-            for i, (name, key, ranks, token_bytes) in enumerate(shared):
-                encoder, table = _encoder(key, ranks), token_bytes.value
-                ids = [encoder.encode(pieces) for pieces in batch[f"pieces{i}"]]
-                yield pd.DataFrame({
-                    "lang": batch["lang"], "tokenizer": name, "n_bytes": [len(r) for r in raw],
-                    "tokens": [len(x) for x in ids],
-                    "changed": [int(b"".join([table[t] for t in x]) != r) for x, r in zip(ids, raw)]})
-
-    rows = texts.mapInPandas(run, "lang string, tokenizer string, n_bytes long, tokens long, changed long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoders = [_encoder(key, ranks, keep=len(shared)) for _, key, ranks, _ in shared]
+        for part in list_slices(batches, "pieces0", 1 << 20):
+            text = part.column("text")
+            for i, (name, _, _, token_bytes) in enumerate(shared):
+                tokens, changed = _count(text, part.column(f"pieces{i}"), encoders[i], token_bytes.value)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("lang"), pa.repeat(name, len(text)), pc.binary_length(text).cast(pa.int64()), pa.array(tokens),
+                     changed.cast(pa.int64())], ["lang", "tokenizer", "n_bytes", "tokens", "changed"])
+
+    rows = texts.mapInArrow(run, "lang string, tokenizer string, n_bytes long, tokens long, changed long")
     return rows.groupBy("tokenizer", "lang").agg(*[F.sum(c).alias(c) for c in ("n_bytes", "tokens", "changed")])
 
 
